@@ -138,10 +138,11 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], partitions: int | N
         ),
     )
     # targets has columns x probabilities x 2 rows, also bounded by parameters.
+    targets = targets.withColumnRenamed("_k", "_tk")
     picked = ranked.join(
         F.broadcast(targets),
-        (ranked["_k"] == targets["_k"]) & (targets["rank"] >= ranked["r_lo"]) & (targets["rank"] <= ranked["r_hi"]),
-    ).select(targets["_k"], "_q", "pos", "_side", "rank", "v")
+        (F.col("_k") == F.col("_tk")) & (F.col("rank") >= F.col("r_lo")) & (F.col("rank") <= F.col("r_hi")),
+    ).select("_k", "_q", "pos", "_side", "rank", "v")
     lo = picked.filter(F.col("_side") == 0).select("_k", "_q", "pos", F.col("rank").alias("lo_rank"), F.col("v").alias("v_lo"))
     hi = picked.filter(F.col("_side") == 1).select("_k", "_q", F.col("v").alias("v_hi"))
     q = lo.join(hi, ["_k", "_q"]).select(
