@@ -20,28 +20,19 @@ from tierline.functions.numeric import exact_mean, round_half_even
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], places: int = 4) -> DataFrame:
     """Pearson r for every pair ``i < j`` of ``columns``, in long form.
 
-    Each input row becomes one row per pair, holding the two values; a pair uses only the
-    rows where both are present. The partial aggregate per pair is a few moments, so the
-    shuffle carries ``len(pairs)`` rows per partition. A constant column or fewer than
-    two rows give NULL (``try_divide``), where ``corr`` would raise under ANSI mode.
+    Each row's values form one array; exploding it twice gives the (i, x_i, j, x_j)
+    pairs inside the map stage (two small generators keep whole-stage code compact,
+    where one 190-element generator would not). A pair uses only the rows where both
+    values are present, and the partial aggregate per pair is a few moments, so the
+    shuffle carries one row per pair and partition. A constant column or fewer than two
+    rows give NULL (``try_divide``), where ``corr`` would raise under ANSI mode.
     """
     cols = list(columns)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    expanded = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"),
-                        F.lit(j).alias("j"),
-                        F.col(cols[i]).cast("double").alias("x"),
-                        F.col(cols[j]).cast("double").alias("y"),
-                    )
-                    for i, j in pairs
-                ]
-            )
-        )
-    ).filter(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
+    values = F.array(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols])
+    first = df.select(values.alias("_a")).select(F.posexplode("_a").alias("i", "x"), "_a")
+    expanded = first.filter(F.col("x").isNotNull()).select(
+        "i", "x", F.posexplode("_a").alias("j", "y")
+    ).filter((F.col("i") < F.col("j")) & F.col("y").isNotNull())
     moments = expanded.groupBy("i", "j").agg(
         F.covar_pop("x", "y").alias("cxy"),
         F.var_pop("x").alias("vx"),
@@ -49,9 +40,10 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str], places: int = 4)
     )
     r = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
     names = F.array(*[F.lit(c) for c in cols])
-    spark = df.sparkSession
-    # The full pair list, so pairs without two qualifying rows still appear (as NULL).
-    all_pairs = spark.createDataFrame(pairs, "i int, j int")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    # The full pair list (a fixed-size table), so pairs without two qualifying rows
+    # still appear, as NULL.
+    all_pairs = df.sparkSession.createDataFrame(pairs, "i int, j int")
     return (
         F.broadcast(all_pairs)
         .join(moments, ["i", "j"], "left")
@@ -132,35 +124,33 @@ def factor_impact(
         *aggs, F.grouping_id().alias("_gid")
     )
     n = len(present_factors)
-    parts = []
+    f_idx = level = sort_num = sort_txt = None
     for idx, f in enumerate(present_factors):
         # grouping_id sets a bit for each column that is NOT grouped; the set for
         # factor idx leaves only that factor's bit clear.
-        gid = (1 << n) - 1 - (1 << (n - 1 - idx))
+        is_set = F.col("_gid") == F.lit((1 << n) - 1 - (1 << (n - 1 - idx)))
         dtype = types[f]
         if isinstance(dtype, StringType) and f in label_orders:
-            sort_num = label_orders[f].position(F.col(f)).cast("double")
-            sort_txt = F.col(f)
+            num, txt = label_orders[f].position(F.col(f)).cast("double"), F.col(f)
         elif isinstance(dtype, StringType):
-            sort_num = F.lit(None).cast("double")
-            sort_txt = F.col(f)
+            num, txt = F.lit(None).cast("double"), F.col(f)
         else:
-            sort_num = F.col(f).cast("double")
-            sort_txt = F.lit(None).cast("string")
-        parts.append(
-            grouped.filter((F.col("_gid") == F.lit(gid)) & F.col(f).isNotNull()).select(
-                F.lit(idx).alias("_f"),
-                sort_num.alias("_n"),
-                sort_txt.alias("_t"),
-                F.lit(f).alias("lifestyle_factor"),
-                level_text(f, dtype).alias("factor_level"),
-                *[F.col(name) for _, name in outcomes],
-                F.col("sample_count"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            num, txt = F.col(f).cast("double"), F.lit(None).cast("string")
+        pick = (lambda acc, v: F.when(is_set, v) if acc is None else acc.when(is_set, v))
+        f_idx = pick(f_idx, F.lit(idx))
+        level = pick(level, level_text(f, dtype))
+        sort_num = pick(sort_num, num)
+        sort_txt = pick(sort_txt, txt)
+    names = F.array(*[F.lit(f) for f in present_factors])
+    out = grouped.select(
+        f_idx.alias("_f"),
+        sort_num.alias("_n"),
+        sort_txt.alias("_t"),
+        F.element_at(names, f_idx + 1).alias("lifestyle_factor"),
+        level.alias("factor_level"),
+        *[F.col(name) for _, name in outcomes],
+        F.col("sample_count"),
+    ).filter(F.col("factor_level").isNotNull())
     return out.orderBy("_f", "_n", "_t").drop("_f", "_n", "_t")
 
 
@@ -180,32 +170,34 @@ def group_profiles(
     is NULL.
     """
     spark: SparkSession = df.sparkSession
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for k, f in enumerate(features):
-        aggs.append(round_half_even(exact_mean(f, mean_scale), places).alias(f"_m{k}"))
-        aggs.append(round_half_even(F.stddev_samp(F.col(f).cast("double")), places).alias(f"_s{k}"))
-    stats = df.filter(F.col(by).isin(*levels)).groupBy(by).agg(*aggs)
-    level_df = spark.createDataFrame([(i, lv) for i, lv in enumerate(levels)], f"_lv int, {by} string")
-    joined = F.broadcast(level_df).join(stats, by, "left")
-    stacked = joined.select(
-        F.col("_lv"),
-        F.col(by).alias("risk_level"),
+    # One (feature index, value) row per feature, NULL values kept so count(*) is the
+    # level's size; a few narrow aggregates per (level, feature) instead of a wide row.
+    long = df.filter(F.col(by).isin(*levels)).select(
+        F.col(by),
         F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(k).alias("_fk"),
-                        F.lit(f).alias("feature"),
-                        F.col(f"_m{k}").alias("mean_value"),
-                        F.col(f"_s{k}").alias("std_value"),
-                    )
-                    for k, f in enumerate(features)
-                ]
-            )
+            F.array(*[F.struct(F.lit(k).alias("_fk"), F.col(f).cast("double").alias("_v")) for k, f in enumerate(features)])
         ),
-        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("sample_count"),
     )
-    return stacked.orderBy("_lv", "_fk").select("risk_level", "feature", "mean_value", "std_value", "sample_count")
+    stats = long.groupBy(by, "_fk").agg(
+        round_half_even(exact_mean("_v", mean_scale), places).alias("mean_value"),
+        round_half_even(F.stddev_samp("_v"), places).alias("std_value"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    frame = spark.createDataFrame(
+        [(i, lv, k, f) for i, lv in enumerate(levels) for k, f in enumerate(features)],
+        f"_lv int, {by} string, _fk int, feature string",
+    )
+    # frame has levels x features rows, fixed by the parameters.
+    joined = F.broadcast(frame).join(stats, [by, "_fk"], "left")
+    return joined.select(
+        "_lv",
+        "_fk",
+        F.col(by).alias("risk_level"),
+        "feature",
+        "mean_value",
+        "std_value",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("sample_count"),
+    ).orderBy("_lv", "_fk").select("risk_level", "feature", "mean_value", "std_value", "sample_count")
 
 
 def is_integral(data_type) -> bool:
