@@ -57,10 +57,10 @@ def log_text_stream(spark: SparkSession, landing: str, max_files: int | None = N
     Each file is read whole and split into numbered lines, so a line's number is its
     position in the file; host and log file come from the file's path.
     """
-    reader = spark.readStream.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.text(landing).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
+    files = reader.text(landing, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
     parts = F.split(F.col("_path"), "/")
     host = F.element_at(parts, -2)
     name = F.element_at(parts, -1)
