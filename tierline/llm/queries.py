@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import license_scan, mixing, ngram_join, personal_data, url_filter
+from tierline.llm import license_scan, mixing, ngram_join, personal_data, token_files, url_filter
+from tierline.sources.storage import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +80,11 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         labels[1].alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda s: s["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def tokenized_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files and read each one's place, size and checksum from them."""
+    docs = _table(spark, data_dir, "documents")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_token_files(spark, docs, new_run_dir(spark, "tokens"), tokenizer)
+    return token_files.read_documents(files)
