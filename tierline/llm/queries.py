@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import license_scan, mixing, ngram_join, personal_data, token_files, url_filter
+from tierline.llm import language_id, license_scan, mixing, ngram_join, personal_data, secret_scan, token_files, url_filter
 from tierline.sources.storage import new_run_dir
 
 
@@ -15,6 +15,15 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _span_digest(found: DataFrame, spans_col: str, kinds: list[str]) -> DataFrame:
+    """Per document: spans of each kind, a digest of the spans of these kinds, and all spans."""
+    names = F.transform(spans_col, lambda s: s["kind"])
+    counts = [(F.size(names) - F.size(F.array_remove(names, k))).cast("long").alias(f"n_{k}") for k in kinds]
+    base = F.filter(spans_col, lambda s: s["rank"] < len(kinds))
+    digest = F.sha2(personal_data.span_list(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.span_list(F.col(spans_col)).alias("spans"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's set size and the smallest document id among its near duplicates."""
     return ngram_join.ngram_jaccard_join(spark, _table(spark, data_dir, "documents"))
@@ -46,13 +55,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of each document: counts per kind, a digest of the pattern spans, and all spans."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs)
-    kinds = [k.name for k in personal_data.KINDS]
-    base = F.filter("found", lambda s: s["rank"] < len(kinds))
-    found_kinds = F.transform("found", lambda s: s["kind"])
-    counts = [(F.size(found_kinds) - F.size(F.array_remove(found_kinds, k))).cast("long").alias(f"n_{k}") for k in kinds]
-    spans = personal_data.span_list(F.col("found")).alias("spans")
-    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(base), 256).alias("base_sha256"), spans)
+    return _span_digest(personal_data.find_personal_data(docs), "found", [k.name for k in personal_data.KINDS])
 
 
 #: Short phrases that are looked for word by word, beside the license notices.
@@ -88,3 +91,19 @@ def tokenized_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     files = token_files.write_token_files(spark, docs, new_run_dir(spark, "tokens"), tokenizer)
     return token_files.read_documents(files)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from two thirds of them; ``held_out`` marks the others."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    learned = language_id.sample_dictionaries(docs.filter(~held_out))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), learned)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document: counts per kind, a digest of the pattern spans, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    net = secret_scan.train(*secret_scan.labelled_findings(docs))
+    return _span_digest(secret_scan.find_secrets(docs, net), "secrets", [p[0] for p in secret_scan.PATTERNS])
