@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import language_id, license_scan, mixing, ngram_join, personal_data, secret_scan, token_files, url_filter
+from tierline.llm import decontamination, language_id, license_scan, mixing, ngram_join, personal_data, secret_scan, token_files, url_filter
 from tierline.sources.storage import new_run_dir
 
 
@@ -107,3 +107,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     net = secret_scan.train(*secret_scan.labelled_findings(docs))
     return _span_digest(secret_scan.find_secrets(docs, net), "secrets", [p[0] for p in secret_scan.PATTERNS])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in the documents, with how much of each is there."""
+    return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
