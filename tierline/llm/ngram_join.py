@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tierline.llm.components import connected_components, stored
 from tierline.llm.words import hash_words, rolling, text_slices
 
-FRAGMENT_GRAMS = 8_000_000
+FRAGMENT_GRAMS = 4_000_000
 BLOCK_SETS = 1024
 _EMPTY = hashlib.blake2b(b"", digest_size=16).digest()
 
