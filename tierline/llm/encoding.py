@@ -48,6 +48,16 @@ class _Pieces(dict):
         return ids
 
 
+_encoders: dict[str, TextEncoder] = {}
+
+
+def encoder_for(path: str) -> TextEncoder:
+    """The process's encoder for a tokenizer file, with the words cached by earlier tasks."""
+    if path not in _encoders:
+        _encoders[path] = TextEncoder(path)
+    return _encoders[path]
+
+
 class TextEncoder:
     """Encodes texts without special tokens; their strings in a text count as ordinary text."""
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.components import stored
-from tierline.llm.encoding import TextEncoder
+from tierline.llm.encoding import encoder_for
 
 BATCH_TOKENS = 1 << 19
 
@@ -91,7 +91,7 @@ def write_token_files(
                 continue
             if writer is None:
                 store.create_dir(base, recursive=True)
-                encoder = TextEncoder(tokenizer)
+                encoder = encoder_for(tokenizer)
                 sink = store.open_output_stream(passing)
                 writer = _SequenceWriter(sink, encoder.dtype, length)
                 end = np.array([end_id], encoder.dtype)
