@@ -39,12 +39,14 @@ def round_half_even(col: Column | str, places: int) -> Column:
 def exact_mean(col: Column | str, scale: int | None = 6) -> Column:
     """Mean that does not depend on summation order.
 
-    With ``scale`` set, values are summed as ``decimal(28, scale)``, so the sum is
-    exact and a rounded mean is the same on every partitioning. ``scale=None``
-    falls back to the floating ``avg``.
+    Where every value has at most ``scale`` decimal places and fits ``decimal(28, scale)``,
+    the sum is exact and a rounded mean is the same on every partitioning. Any other values,
+    such as 1e-7 or 1e23, and ``scale=None`` use the floating ``avg``.
     """
     c = F.col(col) if isinstance(col, str) else col
     if scale is None:
         return F.avg(c)
-    total = F.sum(c.cast(f"decimal(28,{scale})")).cast("double")
-    return F.try_divide(total, F.count(c).cast("double"))
+    fixed = c.try_cast(f"decimal(28,{scale})")
+    faithful = F.bool_and(F.when(c.isNotNull(), F.coalesce(fixed.cast("double") == c, F.lit(False))))
+    exact = F.try_divide(F.try_sum(fixed).cast("double"), F.count(c).cast("double"))
+    return F.coalesce(F.when(faithful, exact), F.avg(c))

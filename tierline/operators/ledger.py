@@ -79,17 +79,19 @@ def gold_pairs(gold_map: Column) -> Column:
 def parse_entries(writes: DataFrame, doc_col: str = "doc") -> DataFrame:
     """One row per summary object in each write, with its array position ``_pos``.
 
-    A doc that is not valid JSON yields no rows; the rest of the job goes on. Columns:
+    A doc that is not valid JSON yields no rows, and neither do elements of an array that
+    are not objects; the rest of the job goes on. Columns:
     the write's other columns, ``_pos``, ``_has_bronze``, ``_has_silver`` and the
     flattened entry columns.
     """
     doc = F.col(doc_col)
-    text = F.ltrim(doc)
-    is_valid = F.try_parse_json(doc).isNotNull()
-    entries = (
-        F.when(is_valid & text.startswith("["), F.from_json(doc, ArrayType(ENTRY_SCHEMA)))
-        .when(is_valid & text.startswith("{"), F.array(F.from_json(doc, ENTRY_SCHEMA)))
+    text = F.regexp_replace(doc, r"^\s+", "")
+    is_valid = F.get_json_object(text, "$").isNotNull()
+    objects = (
+        F.when(is_valid & text.startswith("["), F.from_json(text, ArrayType(StringType())))
+        .when(is_valid & text.startswith("{"), F.array(text))
     )
+    entries = F.transform(F.filter(objects, lambda o: F.coalesce(o.startswith("{"), F.lit(False))), lambda o: F.from_json(o, ENTRY_SCHEMA))
     keep = [c for c in writes.columns if c != doc_col]
     exploded = writes.select(*keep, F.posexplode_outer(entries).alias("_pos", "_e")).filter(F.col("_e").isNotNull())
     e = F.col("_e")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from tierline.functions.numeric import exact_mean
+from tierline.sources.storage import new_run_dir
 from tierline.functions.rules import Rule
 from tierline.operators.quality import FLAG, REASON
 
@@ -103,7 +104,10 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], partitions: int | N
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     freq = long.groupBy("_k", "v").agg(F.count(F.lit(1)).alias("c"))
-    ranged = freq.repartitionByRange(partitions, "_k", "v").withColumn("_p", F.spark_partition_id())
+    # Stored once: the slices are read twice, and their borders come from a sample.
+    path = new_run_dir(spark, "value-slices")
+    freq.repartitionByRange(partitions, "_k", "v").withColumn("_p", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     slice_totals = ranged.groupBy("_p", "_k").agg(F.sum("c").alias("t"))
     before = Window.partitionBy("_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_totals.select("_p", "_k", F.coalesce(F.sum("t").over(before), F.lit(0)).alias("off"))
@@ -258,8 +262,8 @@ def validation_tally(flagged: DataFrame, key: str, order_by: Sequence[str]) -> D
         F.max(F.struct(*[F.col(c) for c in order_by], F.col(FLAG))).alias("_latest"),
     )
     return per_key.agg(
-        F.sum("_rows").cast("bigint").alias("total_rows"),
-        F.sum("_flagged").cast("bigint").alias("flagged_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("_flagged"), F.lit(0)).cast("bigint").alias("flagged_rows"),
         F.count_if(~F.col(f"_latest.{FLAG}")).cast("bigint").alias("valid_rows"),
         F.count_if(F.col(f"_latest.{FLAG}")).cast("bigint").alias("quarantined_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.rules import InRange, OneOf, Rule
@@ -45,29 +45,15 @@ def split(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def latest_struct(df: DataFrame, order_by: Sequence[str], keys: Sequence[str]) -> Column:
-    """Struct that sorts rows by ``order_by`` and then by every other column.
-
-    Taking its ``max`` per key picks the latest row; trailing columns only make the pick
-    deterministic among rows tied on the order columns.
-    """
-    rest = [c for c in df.columns if c not in order_by and c not in keys]
-    return F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])
-
-
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key, the greatest by ``order_by``; all NULL keys form one group.
 
-    This is a ``groupBy`` with a ``max`` over a row struct, so every map task first
-    reduces its rows to one per key (map-side combine). A key that holds a large share
-    of all rows - a shared kiosk id, say - is cut down before the shuffle instead of
-    landing whole in one task, as a window over the key would.
+    Spark keeps only the first row of each key in a task before it shuffles, so a key that
+    holds a large share of all rows - a shared kiosk id, say - never lands whole in one task.
+    Columns that nobody reads later are pruned.
     """
-    keys = list(keys)
-    order_by = list(order_by)
-    packed = latest_struct(df, order_by, keys)
-    out = df.groupBy(*keys).agg(F.max(packed).alias("_row"))
-    return out.select(*[F.col(f"_row.{c}").alias(c) if c not in keys else F.col(c) for c in df.columns])
+    latest = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order_by])
+    return df.withColumn("_nth", F.row_number().over(latest)).filter("_nth = 1").drop("_nth")
 
 
 def keep_latest_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

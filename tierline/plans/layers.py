@@ -19,11 +19,12 @@ DERIVED = ("bmi_category", "age_group", "sleep_efficiency", "caffeine_category")
 
 
 def conform(raw: DataFrame, spec: SurveySpec = SURVEY) -> DataFrame:
-    """The source's columns in schema order and type; missing columns become NULL."""
-    have = set(raw.columns)
+    """The source's columns in schema order and type; a missing column raises ``ValueError``."""
+    if missing := [f.name for f in spec.schema.fields if f.name not in raw.columns]:
+        raise ValueError(f"the source lacks the columns {missing}")
     return raw.select(
         *[
-            (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            F.col(f.name).cast(f.dataType).alias(f.name)
             for f in spec.schema.fields
         ]
     )
@@ -45,14 +46,13 @@ def flag(bronze_df: DataFrame, spec: SurveySpec = SURVEY) -> DataFrame:
 
 
 def survivors(bronze_df: DataFrame, spec: SurveySpec = SURVEY) -> DataFrame:
-    """Silver before the split: validate, keep the latest row per key, then enrich.
+    """Silver before the split: keep the latest row per key, then validate and enrich.
 
-    Validation runs before deduplication and the flag is ignored when picking the
-    latest row, so a newer invalid row displaces an older valid one.
+    The latest row is picked whether it is valid or not, so a newer invalid row displaces an
+    older valid one, and only the rows that stay need validation.
     """
-    flagged = flag(bronze_df, spec)
-    latest = quality.keep_latest(flagged, [spec.key], spec.latest_order)
-    enriched = features.enrich(latest, spec.bins)
+    latest = quality.keep_latest(bronze_df, [spec.key], spec.latest_order)
+    enriched = features.enrich(flag(latest, spec), spec.bins)
     base = [c for c in bronze_df.columns]
     return enriched.select(*base, quality.FLAG, quality.REASON, *DERIVED)
 
