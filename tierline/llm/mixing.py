@@ -13,12 +13,13 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tierline.llm.components import stored
 from tierline.llm.words import count_words
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Words per text: runs of characters other than ASCII white space."""
     return pa.array(count_words(texts), pa.int64())
