@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x100000001B3
 _MASK = (1 << 64) - 1
 _LOWER = np.arange(256, dtype=np.uint8)
