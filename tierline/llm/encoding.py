@@ -12,7 +12,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
+CACHED_PIECES = 700_000
 _BEFORE_WORD = re.compile(r" (?=\S)")
 #: White space, a space, and more white space: here a cut before the space would change the tokens.
 _WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
@@ -43,7 +44,7 @@ class _Pieces(dict):
         else:
             words = [w for w, _ in self.split(piece)]
         ids = b"".join(map(self._word, words))
-        if len(self) < CACHED_WORDS // 4:
+        if len(self) < CACHED_PIECES:
             self[piece] = ids
         return ids
 
