@@ -116,58 +116,74 @@ def _fragments(docs: DataFrame, text_col: str, width: int, n_fragments: int) ->
     return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, schema)
 
 
-def _shared_in_fragment(part: pd.DataFrame) -> pd.DataFrame:
-    """Of one fragment: per set its size, and its n-grams held by two or more sets, with their frequency."""
-    ids = np.frombuffer(b"".join(part["ids"]), "V16")
-    sizes = np.frombuffer(b"".join(part["sizes"]), np.int32)
-    counts = np.frombuffer(b"".join(part["counts"]), np.int32)
-    grams = np.frombuffer(b"".join(part["grams"]), np.uint64)
-    names, first, owner = np.unique(ids, return_index=True, return_inverse=True)
-    once = np.zeros(len(ids), bool)
-    once[first] = True
-    keep = np.repeat(once, counts)
-    grams, owner = grams[keep], np.repeat(owner[once].astype(np.int32), counts[once])
-    order = np.argsort(grams, kind="stable")
-    grams, owner = grams[order], owner[order]
-    runs = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-    held = np.diff(np.append(runs, len(grams)))
-    frequency = np.repeat(held, held)
-    shared = frequency > 1
-    grams, owner, frequency = grams[shared], owner[shared], frequency[shared].astype(np.uint32)
-    order = np.argsort(owner, kind="stable")
-    grams, owner, frequency = grams[order], owner[order], frequency[order]
-    cuts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1]))) if len(owner) else np.zeros(0, int)
-    ends = np.append(cuts[1:], len(owner))
-    sets = owner[cuts] if len(cuts) else np.zeros(0, int)
-    return pd.DataFrame(
-        {
-            "set_id": [names[s].tobytes() for s in sets],
-            "n": sizes[first][sets].astype(np.int64),
-            "n_shared": (ends - cuts)[: len(cuts)].astype(np.int64),
-            "grams": [grams[a:b].tobytes() for a, b in zip(cuts, ends)],
-            "frequency": [frequency[a:b].tobytes() for a, b in zip(cuts, ends)],
-        }
-    )
+def _shared_in_fragment(n_buckets: int):
+    """Of one fragment: its n-grams held by two or more sets, with their frequency.
 
+    They are packed by set, and the sets by a hash of their id, so that a fragment gives at most
+    ``n_buckets`` rows, however many sets it touches.
+    """
 
-def _ordered_sets(candidates: DataFrame, percent: int) -> DataFrame:
-    """Join each set's fragments, rarest n-gram first, and take its prefix of that order."""
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        ids = np.frombuffer(b"".join(part["ids"]), "V16")
+        sizes = np.frombuffer(b"".join(part["sizes"]), np.int32)
+        counts = np.frombuffer(b"".join(part["counts"]), np.int32)
+        grams = np.frombuffer(b"".join(part["grams"]), np.uint64)
+        names, first, owner = np.unique(ids, return_index=True, return_inverse=True)
+        once = np.zeros(len(ids), bool)
+        once[first] = True
+        keep = np.repeat(once, counts)
+        grams, owner = grams[keep], np.repeat(owner[once].astype(np.int32), counts[once])
+        order = np.argsort(grams, kind="stable")
+        grams, owner = grams[order], owner[order]
+        runs = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
+        held = np.diff(np.append(runs, len(grams)))
+        frequency = np.repeat(held, held)
+        shared = frequency > 1
+        grams, owner, frequency = grams[shared], owner[shared], frequency[shared].astype(np.uint32)
+        bucket = np.frombuffer(names.tobytes(), np.uint32)[::4] % np.uint32(n_buckets)
+        order = np.lexsort((owner, bucket[owner]))
+        grams, owner, frequency = grams[order], owner[order], frequency[order]
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        ends = np.append(starts[1:], len(owner))[: len(starts)]
+        sets = owner[starts]
+        rows = []
+        for b in np.unique(bucket[sets]):
+            low, high = np.searchsorted(bucket[sets], b, "left"), np.searchsorted(bucket[sets], b, "right")
+            of, inside = sets[low:high], slice(starts[low], ends[high - 1])
+            held = (ends - starts)[low:high].astype(np.int32)
+            rows.append((int(b), names[of].tobytes(), sizes[first][of].tobytes(), held.tobytes(), grams[inside].tobytes(), frequency[inside].tobytes()))
+        return pd.DataFrame(rows, columns=["bucket", "ids", "sizes", "counts", "grams", "frequency"])
 
-    def run(batches):
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                grams = np.frombuffer(b"".join(p["grams"] for p in row["parts"]), np.uint64)
-                frequency = np.frombuffer(b"".join(p["frequency"] for p in row["parts"]), np.uint32)
-                grams = grams[np.lexsort((grams, frequency))]
-                n = row["n"]
-                prefix = n - -(-percent * n // 100) + 1 - (n - len(grams))
-                rows.append((row["set_id"], n, grams.tobytes(), grams[: max(0, prefix)].view(np.int64)))
-            types = [pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-            columns = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], ["set_id", "n", "grams", "prefix"])
+    return run
 
-    return candidates.select("set_id", "n", "parts").mapInArrow(run, "set_id binary, n long, grams binary, prefix array<long>")
+
+def _ordered_sets(percent: int):
+    """Of one bucket: sum each set's shared n-grams over all fragments and keep sets with enough.
+
+    Their n-grams come rarest first, with the prefix of that order in which similar sets meet.
+    """
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(part["counts"]), np.int32)
+        names, first, owner = np.unique(np.frombuffer(b"".join(part["ids"]), "V16"), return_index=True, return_inverse=True)
+        sizes = np.frombuffer(b"".join(part["sizes"]), np.int32)[first].astype(np.int64)
+        total = np.bincount(owner, counts, len(names)).astype(np.int64)
+        enough = 100 * total >= percent * sizes
+        owner = np.repeat(owner.astype(np.int32), counts)
+        inside = enough[owner]
+        owner = owner[inside]
+        grams = np.frombuffer(b"".join(part["grams"]), np.uint64)[inside]
+        frequency = np.frombuffer(b"".join(part["frequency"]), np.uint32)[inside]
+        grams = grams[np.lexsort((grams, frequency, owner))]
+        ends = np.cumsum(total * enough)
+        rows = []
+        for s in np.flatnonzero(enough):
+            n, held = int(sizes[s]), grams[ends[s] - total[s] : ends[s]]
+            prefix = n - -(-percent * n // 100) + 1 - (n - len(held))
+            rows.append((names[s].tobytes(), n, held.tobytes(), held[: max(0, prefix)].view(np.int64)))
+        return pd.DataFrame(rows, columns=["set_id", "n", "grams", "prefix"])
+
+    return run
 
 
 def overlaps(sets: list[np.ndarray], fragment: int = 4096, dense_from: int = 12) -> np.ndarray:
@@ -227,14 +243,10 @@ def _similar_sets(spark: SparkSession, docs: DataFrame, text_col: str, width: in
     shared = (
         _fragments(docs, text_col, width, n_fragments)
         .groupBy("fragment")
-        .applyInPandas(_shared_in_fragment, "set_id binary, n long, n_shared long, grams binary, frequency binary")
-    )
-    candidates = (
-        shared.groupBy("set_id")
-        .agg(F.first("n").alias("n"), F.sum("n_shared").alias("n_shared"), F.collect_list(F.struct("grams", "frequency")).alias("parts"))
-        .filter(F.col("n_shared") * 100 >= F.col("n") * percent)
+        .applyInPandas(_shared_in_fragment(n_fragments), "bucket int, ids binary, sizes binary, counts binary, grams binary, frequency binary")
     )
-    sets = stored(spark, _ordered_sets(candidates, percent), "gram-sets")
+    ordered = shared.groupBy("bucket").applyInPandas(_ordered_sets(percent), "set_id binary, n long, grams binary, prefix array<long>")
+    sets = stored(spark, ordered, "gram-sets")
 
     postings = sets.select("set_id", F.explode("prefix").alias("gram"))
     heads = postings.groupBy("gram").agg(F.min("set_id").alias("head"), F.count("*").alias("k")).filter("k > 1")
