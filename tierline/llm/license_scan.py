@@ -71,7 +71,8 @@ def _document_grams(wanted: np.ndarray, widths: Sequence[int]):
     """Each text's word count, and its k-grams that occur in a template, with their positions.
 
     The templates' hashes are few and fixed. Testing for them here is the first half of the join:
-    k-grams that no template has would not survive it. Texts with equal hits have equal keys.
+    k-grams that no template has would not survive it. Texts with equal hits have equal keys; a text
+    without hits has a key of its own, so that such texts spread over all tasks of a join.
     """
     kinds = pa.list_(pa.struct([("gram", pa.int64()), ("place", pa.int32())]))
 
@@ -92,9 +93,10 @@ def _document_grams(wanted: np.ndarray, widths: Sequence[int]):
             order = np.argsort(owner, kind="stable")
             owner, place, gram = owner[order], place[order], gram[order]
             cuts = np.searchsorted(owner, np.arange(len(bounds)))
-            for a, b in zip(cuts[:-1], cuts[1:]):
+            for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                 grams.append([{"gram": g, "place": p} for g, p in zip(gram[a:b].tolist(), place[a:b].tolist())])
-                keys.append(hashlib.blake2b(gram[a:b].tobytes() + place[a:b].tobytes(), digest_size=16).digest() if b > a else None)
+                named = gram[a:b].tobytes() + place[a:b].tobytes() if b > a else data[offsets[k] : offsets[k + 1]]
+                keys.append(hashlib.blake2b(named, digest_size=16).digest())
         columns = [pa.array(np.concatenate(counts), pa.int64()), pa.array(keys, pa.binary()), pa.array(grams, kinds)]
         return pa.StructArray.from_arrays(columns, ["n_words", "key", "grams"])
 
@@ -119,7 +121,7 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, templates: Sequence[Temp
         "gram long, template int, position int, label string, cover double, grams int, slack int",
     )
     scan = _document_grams(wanted, widths)(F.col(text_col).cast("string"))
-    hits = docs.select(scan.alias("scan")).filter("scan.key is not null").select("scan.key", "scan.grams").dropDuplicates(["key"])
+    hits = docs.select(scan.alias("scan")).filter("size(scan.grams) > 0").select("scan.key", "scan.grams").dropDuplicates(["key"])
     facts = ["label", "cover", "grams", "slack"]
     votes = (
         hits.select("key", F.inline("grams"))
