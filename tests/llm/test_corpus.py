@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -188,7 +189,7 @@ def test_license_phrases_and_notices(spark):
     texts = ["CC-BY, cc by cc by", "the General Public\nLicense general public license", "Licensed under the Apache License, Version 9.9", "cc bye éby", None, "", "all rights " * 50 + "reserved"]
     phrases = [license_scan.Template("cc-by", "cc by"), license_scan.Template("gpl", "general public license"), license_scan.Template("reserved", "all rights reserved")]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = by_id(license_scan.scan_licenses(spark, df.union(df.limit(0)), (*phrases, *license_scan.NOTICES)))
+    got = by_id(license_scan.scan_licenses(spark, df.union(df.limit(0)), (*phrases, *license_scan.notices())))
     for k, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         places = sorted((at, t) for t, p in enumerate(phrases) for at in range(len(words)) if words[at : at + len(p.text.split())] == p.text.split())
@@ -197,6 +198,23 @@ def test_license_phrases_and_notices(spark):
     assert "apache-2.0" in {s["label"] for s in got[2]["licenses"]}
 
 
+def test_licenses_in_other_wordings(spark):
+    grant = "Permission is hereby granted, free of charge, to any person who obtains a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
+    published = (Path(license_scan.__file__).parent / license_scan.TEXTS / "mpl_2.txt").read_text()
+    texts = {
+        "Licensed under the MIT License": "mit", "MIT licensed.": "mit", "under a CC BY-NC 4.0 license": "cc-by-nc", "(CC-BY-SA-3.0)": "cc-by-sa",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "mpl", "LGPL-2.1-or-later": "lgpl", "ISC License": "isc", "dedicated under CC0 1.0": "cc0",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "you can use it under the 3-clause BSD license": "bsd", grant: "mit",
+        published[len(published) // 3 : len(published) // 2]: "mpl",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "we were permitted to see the museum without a license": None,
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(license_scan.scan_licenses(spark, df, license_scan.notices()))
+    for k, (text, label) in enumerate(texts.items()):
+        assert {s["label"] for s in got[k]["licenses"]} == ({label} if label else set()), text
+
+
 def test_fingerprints(spark):
     text = "".join(f"{prose(k, 12)}. {prose(k + 50, 9)}.\n" for k in range(30))
     edited = text[: len(text) // 2] + prose(999, 200)
@@ -281,7 +299,7 @@ def test_common_subsequence(seed):
 def test_odd_and_empty_tables_keep_their_rows(spark, docs, empty):
     jobs = [
         lambda d: ngram_join.ngram_jaccard_join(spark, d), personal_data.find_personal_data, lambda d: secret_scan.find_secrets(d, None),
-        lambda d: license_scan.scan_licenses(spark, d, license_scan.NOTICES), lambda d: language_id.identify_languages(d, {}),
+        lambda d: license_scan.scan_licenses(spark, d, license_scan.notices()), lambda d: language_id.identify_languages(d, {}),
     ]
     for job in jobs:
         assert job(docs).count() == docs.count() and job(empty).count() == 0

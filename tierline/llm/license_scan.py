@@ -12,9 +12,12 @@ Words are lower-cased runs of ASCII letters, digits and all characters beyond AS
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +36,32 @@ class Template:
     cover: float = 1.0
 
 
-#: Common notices of public licenses. Any wording close to them counts.
-NOTICES = (
-    Template("mit", "released under the mit license", 1.0),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", 0.6),
-    Template("apache-2.0", "licensed under the apache license version 2 0", 0.6),
-    Template("apache-2.0", "you may not use this file except in compliance with the license you may obtain a copy of the license at", 0.6),
-    Template("gpl", "this work is licensed under the gnu general public license version", 0.6),
-    Template("cc-by-nc", "licensed under cc by nc", 1.0),
-    Template("cc-by-sa", "licensed under cc by sa", 1.0),
-    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that", 0.6),
-)
+#: The names of public licenses, in the words that make them up. The sentence around them is free.
+NAMES = {
+    "mit": ("mit license", "mit licence", "mit licensed", "expat license"),
+    "apache-2.0": ("apache license", "apache licence", "apache 2 0", "apache 2 license", "asl 2 0"),
+    "gpl": ("gnu general public license", "gnu general public licence", "gpl", "gplv2", "gplv3", "gpl2", "gpl3"),
+    "lgpl": ("lesser general public license", "lesser gpl", "library general public license", "lgpl", "lgplv2", "lgplv3", "lgpl2", "lgpl3"),
+    "agpl": ("affero general public license", "affero gpl", "agpl", "agplv3", "agpl3"),
+    "gfdl": ("gnu free documentation license", "gfdl"),
+    "mpl": ("mozilla public license", "mpl 1 1", "mpl 2 0", "mplv2"),
+    "epl": ("eclipse public license", "epl 1 0", "epl 2 0"),
+    "bsd": ("bsd license", "bsd licence", "bsd licensed", "bsd style license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "new bsd", "simplified bsd", "modified bsd"),
+    "isc": ("isc license", "isc licence", "isc licensed"),
+    "zlib": ("zlib license", "zlib libpng license"),
+    "bsl-1.0": ("boost software license", "bsl 1 0"),
+    "artistic": ("artistic license",),
+    "unlicense": ("the unlicense", "unlicense org"),
+    "cc0": ("cc0", "cc zero", "creative commons zero"),
+    "cc-by": ("creative commons attribution", "creativecommons org licenses by"),
+    "cc-by-sa": ("cc by sa", "attribution sharealike", "attribution share alike", "licenses by sa"),
+    "cc-by-nd": ("cc by nd", "attribution noderivatives", "attribution noderivs", "attribution no derivatives", "licenses by nd"),
+    "cc-by-nc": ("cc by nc", "attribution noncommercial", "attribution non commercial", "licenses by nc"),
+    "cc-by-nc-sa": ("cc by nc sa", "attribution noncommercial sharealike", "attribution non commercial share alike", "licenses by nc sa"),
+    "cc-by-nc-nd": ("cc by nc nd", "attribution noncommercial noderivatives", "attribution noncommercial noderivs", "attribution non commercial no derivatives", "licenses by nc nd"),
+}
+TEXTS = "license_texts"
+LEAST_WORDS = 15
 LONGEST_GRAM = 3
 
 
@@ -67,6 +85,43 @@ def template_grams(templates: Sequence[Template]) -> list[tuple[int, int, int]]:
     return rows
 
 
+def _paragraphs(text: str) -> list[str]:
+    """Paragraphs of at least LEAST_WORDS words, with everything between words as one space."""
+    found = (" ".join(re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", " ", p).lower().split()) for p in re.split(r"\n\s*\n", text))
+    return [p for p in found if p.count(" ") >= LEAST_WORDS - 1]
+
+
+def _word_runs(text: str) -> set[tuple[str, ...]]:
+    parts = text.split()
+    return {tuple(parts[k : k + LONGEST_GRAM]) for k in range(len(parts) - LONGEST_GRAM + 1)}
+
+
+@cache
+def notices(cover: float = 0.6) -> tuple[Template, ...]:
+    """The names of public licenses, and every paragraph of their published texts.
+
+    A paragraph needs ``cover``, so an edited or partial copy of a license is found too. Licenses
+    borrow from each other: a paragraph that another license could cover tells nothing and is left out.
+    A license that names another one, as the LGPL does the GPL, mentions both.
+    """
+    texts = set()
+    for file in files(__package__).joinpath(TEXTS).iterdir():
+        label = file.name.removesuffix(".txt").partition("_")[0]
+        texts.update((label, paragraph) for paragraph in _paragraphs(file.read_text("utf-8")))
+    ordered = sorted(texts)
+    holders = defaultdict(list)
+    for k, (_, text) in enumerate(ordered):
+        for run in _word_runs(text):
+            holders[run].append(k)
+    found = [Template(label, name) for label, names in NAMES.items() for name in names]
+    for label, text in ordered:
+        own = _word_runs(text)
+        shared = Counter(k for run in own for k in holders[run] if ordered[k][0] != label)
+        if max(shared.values(), default=0) < cover * len(own):
+            found.append(Template(label, text, cover))
+    return tuple(found)
+
+
 def _document_grams(wanted: np.ndarray, widths: Sequence[int]):
     """Each text's word count, and its k-grams that occur in a template, with their positions.
 

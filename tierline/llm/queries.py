@@ -58,7 +58,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_digest(personal_data.find_personal_data(docs), "found", [k.name for k in personal_data.KINDS])
 
 
-#: Short phrases that are looked for word by word, beside the license notices.
+#: Short phrases that are looked for word by word, beside the license names and texts.
 PHRASES = (
     license_scan.Template("cc-by", "cc by"),
     license_scan.Template("gpl", "general public license"),
@@ -69,7 +69,7 @@ PHRASES = (
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases of each document, their places, and the labels of all notices found."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = license_scan.scan_licenses(spark, docs, (*PHRASES, *license_scan.NOTICES))
+    found = license_scan.scan_licenses(spark, docs, (*PHRASES, *license_scan.notices()))
     phrases = F.filter("licenses", lambda s: s["template"] < len(PHRASES))
     places = F.transform(phrases, lambda s: s["first"].cast("long"))
     labels = [F.array_join(F.array_sort(F.array_distinct(F.transform(s, lambda x: x["label"]))), ",") for s in (phrases, F.col("licenses"))]
