@@ -185,6 +185,17 @@ def test_personal_data(spark):
     assert [s["kind"] for s in got[9]["found"]][:1] == ["iban"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    texts = [f"IBAN {n}{behind}" for n in numbers for behind in (" Please pay", " BIC COBADEFF", " 2024", ", Thanks", f" {numbers[0]} A")]
+    df = spark.createDataFrame(list(enumerate([*texts, "IBAN DE88370400440532013000 Please"])), "doc_id long, text string")
+    got = by_id(personal_data.find_personal_data(df))
+    for k, text in enumerate(texts):
+        spans = [text[s["start"] : s["end"]] for s in got[k]["found"] if s["kind"] == "iban"]
+        assert spans == [numbers[k // 5]] + numbers[:1] * (k % 5 == 4), text
+    assert not [s for s in got[len(texts)]["found"] if s["kind"] == "iban"]
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["CC-BY, cc by cc by", "the General Public\nLicense general public license", "Licensed under the Apache License, Version 9.9", "cc bye éby", None, "", "all rights " * 50 + "reserved"]
     phrases = [license_scan.Template("cc-by", "cc by"), license_scan.Template("gpl", "general public license"), license_scan.Template("reserved", "all rights reserved")]

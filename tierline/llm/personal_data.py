@@ -66,9 +66,17 @@ KINDS = (
     Kind("card", "", r"[0-9](?:[\x20-]?[0-9])++", lambda v: F.when(_length_between(_digits(v), 12, 19), luhn_valid(_digits(v))).otherwise(False), 0.7, "card|visa|credit|payment"),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: _length_between(_digits(v), 9, 15), 0.8, "phone|tel|call|mobile|fax"),
 )
+#: Characters of an international bank account number by country. Its end is known only from this.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}+" for size, countries in IBAN_LENGTHS.items())
 #: Kinds beyond the plain patterns. A social security number has no checksum, so it needs context.
 MORE_KINDS = (
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod97_valid, 0.9, "iban|account|bank"),
+    Kind("iban", "", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", mod97_valid, 0.9, "iban|account|bank"),
     Kind("ssn", "-", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", lambda v: F.lit(True), 0.3, "ssn|social|security"),
 )
 BEFORE = 40
