@@ -154,6 +154,17 @@ def test_secret_network_tells_keys_from_words():
     assert secret_scan.train(windows[:10], [True] * 10) is None
 
 
+def test_secret_threshold_keeps_the_asked_recall():
+    draw = random.Random(8)
+    runs = ["".join(draw.choice("abcdef0123456789") for _ in range(40)) for _ in range(1500)]
+    windows, labels = [secret_scan.window(r, 0, 40) for r in runs], [draw.random() < 0.2 for _ in runs]
+    for recall in (0.98, 0.9):
+        net = secret_scan.train(windows, labels, recall=recall, steps=20)
+        held = [w for w, secret in zip(windows[::5], labels[::5]) if secret]
+        scores = net.probability(np.frombuffer(b"".join(held), np.uint8).reshape(len(held), -1))
+        assert (scores >= net.threshold).mean() >= recall
+
+
 PERSONAL = [
     "mail a.b@c.de, x@y and q@w.e_r@t.yu", "ip 1.2.3.4 256.1.1.1 1.2.3.4.5 007.1.1.1", "card 4111 1111 1111 1111 and 4111-1111-1111-1112",
     "call +1 (017) 555-7713 or +12 34", "é😀 +49 30 1234567.", "7" * 20_000, "a" * 20_000 + "@", None, "", "IBAN DE89 3704 0044 0532 0130 00",

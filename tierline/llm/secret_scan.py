@@ -126,7 +126,7 @@ def train(windows: list[bytes], labels: list[bool], recall: float = 0.98, steps:
         a, b = a - 0.05 * (error * logits).mean(), b - 0.05 * error.mean()
     net.scale = (float(a), float(b))
     positive = np.sort(net.probability(codes[held])[real == 1])
-    net.threshold = max(0.5, float(positive[int((1 - recall) * len(positive))]))
+    net.threshold = float(positive[int((1 - recall) * len(positive))])
     return net
 
 
