@@ -165,6 +165,21 @@ def test_secret_threshold_keeps_the_asked_recall():
         assert (scores >= net.threshold).mean() >= recall
 
 
+def test_secret_behind_a_long_path(spark):
+    draw = random.Random(6)
+    key = lambda n: "".join(draw.choice("ABCDEFGHKLMNPQRSTUVWXYZ0123456789") for _ in range(n))
+    path = lambda k, n: prose(k, n).replace(" ", "/") + "/2024"
+    runs = [key(24 + k % 17) for k in range(200)] + [path(k, 8)[-40:] for k in range(200)]
+    before = [path(k + 1000, 6) + "/" if k % 2 else "see " for k in range(400)]
+    windows = [secret_scan.window(b + r + " now", len(b), len(b) + len(r)) for b, r in zip(before, runs)]
+    net = secret_scan.train(windows, [True] * 200 + [False] * 200)
+    texts = [f"see {path(900, n)}/{tail}{more}" for n in (4, 12, 60) for tail in (key(40), "report") for more in (" now", "/" + prose(901, 20).replace(" ", "/"))]
+    got = by_id(secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), net))
+    for k, text in enumerate(texts):
+        run = [(4, len(text.removesuffix(" now")))] if k % 4 < 2 else []
+        assert [(s["start"], s["end"]) for s in got[k]["secrets"]] == run, text
+
+
 PERSONAL = [
     "mail a.b@c.de, x@y and q@w.e_r@t.yu", "ip 1.2.3.4 256.1.1.1 1.2.3.4.5 007.1.1.1", "card 4111 1111 1111 1111 and 4111-1111-1111-1112",
     "call +1 (017) 555-7713 or +12 34", "é😀 +49 30 1234567.", "7" * 20_000, "a" * 20_000 + "@", None, "", "IBAN DE89 3704 0044 0532 0130 00",

@@ -1,7 +1,8 @@
 """Find leaked secrets: fixed patterns, and a character network that judges every other candidate.
 
 A candidate is a long run of key characters with letters and digits. A small convolutional network
-reads the run with the characters around it. It is trained on findings that carry a label, then
+reads the run in overlapping windows, each with the characters around it, and the likeliest window
+speaks for the run: a key may stand behind a long path. The network is trained on findings that carry a label, then
 its scores are calibrated on findings it has not seen, and the threshold is the highest one that
 still recalls the asked share of them. Scanning runs in Arrow batches with numpy.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ LEARNED = "learned"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _MIXED = re.compile(r"[A-Za-z+/_=-]*[0-9]"), re.compile(r"[^A-Za-z]*[A-Za-z]")
 BEFORE, INSIDE, AFTER = 24, 40, 8
+STEP = INSIDE // 2
+MOST_WINDOWS = 1 << 14
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -42,11 +46,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def window(text: str, start: int, end: int) -> bytes:
-    """The candidate's head and the characters around it, one byte each, at fixed places."""
+    """The first INSIDE characters of a span and those around it, one byte each, at fixed places."""
     parts = (text[max(0, start - BEFORE) : start].rjust(BEFORE), text[start : min(end, start + INSIDE)].ljust(INSIDE), text[end : end + AFTER].ljust(AFTER))
     return "".join(parts).encode("latin-1", "replace")
 
 
+def pieces(start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Overlapping spans of at most INSIDE characters that cover a run; the last ends where it ends."""
+    last = max(start, end - INSIDE)
+    for at in chain(range(start, last, STEP), (last,)):
+        yield at, min(end, at + INSIDE)
+
+
 @dataclass
 class CharacterNet:
     """Embedding, one convolution, maximum and mean over places, and a logistic output."""
@@ -138,21 +149,35 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
 
 
 def labelled_findings(docs: DataFrame, text_col: str = "text", most: int = 4000) -> tuple[list[bytes], list[bool]]:
-    """Findings to learn from: long runs in the texts, labelled by whether a pattern confirms them.
+    """Findings to learn from: windows of long runs, labelled by whether a pattern confirms the run.
 
-    At most ``most`` different windows of each label, picked by hash over all texts, reach the driver.
+    A confirmed run gives the window that holds most of the pattern's span, so that a share of these
+    windows is a share of secrets; its other windows may hold none of the secret. Any other run gives
+    all of its windows. At most ``most`` different windows of each label, picked by hash over all texts, reach the driver.
     """
 
+    def record(rows: set[tuple[bytes, bool]]) -> pa.RecordBatch:
+        columns = list(zip(*sorted(rows))) or [[], []]
+        return pa.RecordBatch.from_arrays([pa.array(list(columns[0]), pa.binary()), pa.array(list(columns[1]), pa.bool_())], ["piece", "secret"])
+
     def run(batches):
+        rows = set()
         for batch in batches:
-            rows = set()
             for text in batch.column(0):
                 text = text.as_py() or ""
                 known = pattern_spans(text)
                 for start, end in (m.span() for m in CANDIDATE.finditer(text)):
-                    rows.add((window(text, start, end), any(a < end and start < b for a, _, b in known)))
-            columns = list(zip(*sorted(rows))) or [[], []]
-            yield pa.RecordBatch.from_arrays([pa.array(list(columns[0]), pa.binary()), pa.array(list(columns[1]), pa.bool_())], ["piece", "secret"])
+                    spans = [(a, b) for a, _, b in known if a < end and start < b]
+                    if spans:
+                        best = max(pieces(start, end), key=lambda p: max(min(b, p[1]) - max(a, p[0]) for a, b in spans))
+                        rows.add((window(text, *best), True))
+                        continue
+                    for piece in pieces(start, end):
+                        rows.add((window(text, *piece), False))
+                        if len(rows) >= MOST_WINDOWS:
+                            yield record(rows)
+                            rows.clear()
+        yield record(rows)
 
     found = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "piece binary, secret boolean").withColumn("pick", F.xxhash64("piece"))
     rows = [r for label in (True, False) for r in found.filter(F.col("secret") == label).orderBy("pick").limit(most).collect()]
@@ -164,27 +189,38 @@ def find_secrets(docs: DataFrame, net: CharacterNet | None, text_col: str = "tex
     """Add ``secrets``: spans by start and then kind, as (start, rank, end, kind, score).
 
     Positions are code points, ends exclusive. Pattern spans have the score 1 and always stay; the
-    network adds candidates that touch none of them. NULL and empty texts have no spans. Without
+    network adds candidates that touch none of them, each with the score of its likeliest window. NULL and empty texts have no spans. Without
     a network only the patterns speak. All rows, repeated ones too, and all columns stay.
     """
     names = [p[0] for p in PATTERNS] + [LEARNED]
     kind = pa.list_(pa.struct([("start", pa.int64()), ("rank", pa.int32()), ("end", pa.int64()), ("kind", pa.string()), ("score", pa.float64())]))
 
     def run(texts: pa.Array) -> pa.Array:
-        found, asked, windows = [], [], []
+        found, best, owners, windows = [], {}, [], []
+
+        def judge():
+            if windows:
+                scores = net.probability(np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), -1))
+                for owner, score in zip(owners, scores.tolist()):
+                    best[owner] = max(best.get(owner, 0.0), score)
+                owners.clear()
+                windows.clear()
+
         for k, value in enumerate(texts):
             text = value.as_py() or ""
             spans = pattern_spans(text)
             found.append([(*s, 1.0) for s in spans])
             for start, end in candidates(text) if net else ():
                 if not any(a < end and start < b for a, _, b in spans):
-                    asked.append((k, start, end))
-                    windows.append(window(text, start, end))
-        if windows:
-            scores = net.probability(np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), -1))
-            for (k, start, end), score in zip(asked, scores.tolist()):
-                if score >= net.threshold:
-                    found[k].append((start, len(PATTERNS), end, score))
+                    for piece in pieces(start, end):
+                        owners.append((k, start, end))
+                        windows.append(window(text, *piece))
+                        if len(windows) >= MOST_WINDOWS:
+                            judge()
+        judge()
+        for (k, start, end), score in best.items():
+            if score >= net.threshold:
+                found[k].append((start, len(PATTERNS), end, score))
         return pa.array([[{"start": a, "rank": r, "end": b, "kind": names[r], "score": s} for a, r, b, s in sorted(f)] for f in found], kind)
 
     scan = F.arrow_udf(run, "array<struct<start:long,rank:int,end:long,kind:string,score:double>>")
