@@ -322,6 +322,18 @@ def test_benchmark_items_are_found_reworded(spark, docs, empty):
     assert decontamination.find_benchmark_items(df, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_swapped_clauses(spark):
+    clause = lambda k: " ".join(f"w{k}x{j}" if j % 3 else WORDS[(k + j) % 30] for j in range(12))
+    items = [f"{clause(2 * k)}, {clause(2 * k + 1)}." for k in range(20)] + [f"{clause(2 * k)} {clause(2 * k + 1)}" for k in range(20, 40)]
+    swapped = lambda k: f"{clause(2 * k + 1)}, {clause(2 * k)}."
+    shuffled = items[5].split()
+    random.Random(1).shuffle(shuffled)
+    texts = [swapped(3), f"{prose(1, 100)} {swapped(8)} {prose(2, 100)}", swapped(25), " ".join(shuffled), clause(14)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_items(df, benchmark).collect()} == {(0, 3), (1, 8), (2, 25)}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_common_subsequence(seed):
     draw = np.random.default_rng(seed)

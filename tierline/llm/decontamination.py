@@ -7,14 +7,15 @@
    by dimensions reaches the driver.
 3. Every document is read in overlapping windows. A window whose latent vector points the way of
    an item's makes the item a candidate there.
-4. A candidate stands if the longest common subsequence of words covers enough of the item, and if
-   its answer is there: the given answer's words, else the item's rarest words.
+4. A candidate stands if the longest common subsequence of words covers enough of the item, in one
+   piece or summed over its clauses, whose order may have changed, and if its answer is there: the given answer's words, else the item's rarest words.
 
 The benchmark is a query set that every task holds, so its size is checked.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,15 +29,19 @@ from tierline.llm.words import hash_words, text_slices
 MOST_BENCHMARK_WORDS = 2_000_000
 BLOCK = 16
 CHUNK_BLOCKS = 4096
+CLAUSE = 8
+_WORD = re.compile(r"[^\x09-\x0D\x20]+")
+_PAUSE = re.compile(r"[,;:.!?\u2026\u3001\u3002\uFF0C][^\w]*$")
 
 
 @dataclass
 class Item:
-    """One benchmark item: its words and those that must be found for its answer."""
+    """One benchmark item: its words, those that must be found for its answer, and its clauses' bounds."""
 
     item_id: int | None
     words: np.ndarray
     answer: np.ndarray
+    clauses: list[int]
 
 
 @dataclass
@@ -144,7 +149,7 @@ def build_index(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col:
         if len(words):
             at = lookup(vocabulary, words)
             rare = words[np.argsort(-weights[at], kind="stable")[: max(1, len(words) // 4)]]
-            items.append(Item(row["item"], words, np.unique(answer if len(answer) else rare)))
+            items.append(Item(row["item"], words, np.unique(answer if len(answer) else rare), clause_bounds(row["text"])))
             vectors.append(word_vectors[at].sum(axis=0))
     item_vectors = np.array(vectors)
     lengths = np.maximum(np.linalg.norm(item_vectors, axis=1), 1e-9)
@@ -166,6 +171,39 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def clause_bounds(text: str) -> list[int]:
+    """Where the clauses of a text begin, in words, and where the last one ends.
+
+    A clause ends at a punctuation mark. Clauses have at least CLAUSE words, as shorter ones occur by
+    chance, and those of twice that length or more are cut evenly, as not every pause is marked.
+    """
+    words = _WORD.findall(text)
+    bounds = [0]
+    for end in sorted({*(k + 1 for k, word in enumerate(words) if _PAUSE.search(word)), len(words)}):
+        start, size = bounds[-1], end - bounds[-1]
+        if end == len(words) or min(size, len(words) - end) >= CLAUSE:
+            parts = max(1, size // CLAUSE)
+            bounds += [start + size * k // parts for k in range(1, parts + 1)]
+    return bounds
+
+
+def common_share(item: Item, text: np.ndarray, least: float) -> float:
+    """Share of the item's words that the text has in the item's order, or in the order of each clause.
+
+    Clauses are looked for, each in stretches of twice its length, only where this can reach ``least``.
+    """
+    size = len(item.words)
+    whole = common_subsequence(item.words, text) / size
+    if whole >= least or np.isin(item.words, text).mean() < least:
+        return whole
+    total = 0
+    for a, b in zip(item.clauses[:-1], item.clauses[1:]):
+        width = b - a
+        starts = range(0, max(1, len(text) - width), max(1, width // 2))
+        total += max(common_subsequence(item.words[a:b], text[k : k + 2 * width]) for k in starts)
+    return max(whole, total / size)
+
+
 def _candidates(index: LatentIndex, at: np.ndarray, bounds: np.ndarray, least_cosine: float):
     """(text, item, first word, last word, cosine) of each window close to an item."""
     sizes = np.diff(bounds)
@@ -204,7 +242,7 @@ def find_benchmark_items(
     """One row for each item found in each input row.
 
     Columns: ``doc_id``, ``item_id``, ``cosine`` (of the nearest window), ``common`` (share of the
-    item's words in the common subsequence) and ``answer`` (share of the answer's words nearby).
+    item's words in the common subsequence, of the whole or of its clauses) and ``answer`` (share of the answer's words nearby).
     Repeated documents are reported each, repeated items once. NULL and empty texts match nothing;
     NULL ids are kept. Without documents or items there are no rows. The index is built when this
     function is called; the search runs when the result is read.
@@ -226,7 +264,7 @@ def find_benchmark_items(
                     item = index.items[i]
                     reach = len(item.words)
                     near = words[max(int(bounds[text]), start - reach) : min(int(bounds[text + 1]), end + reach)]
-                    common = common_subsequence(item.words, near) / reach
+                    common = common_share(item, near, least_common)
                     answer = float(np.isin(item.answer, near).mean())
                     if common >= least_common and answer >= least_answer:
                         best[text, i] = max(best.get((text, i), (0.0, 0.0, 0.0)), (common, answer, cosine))
