@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm import decontamination, language_id, license_scan, mixing, ngram_join, personal_data, secret_scan, token_files, url_filter
+from tierline.llm.token_counts import token_count
 from tierline.sources.storage import new_run_dir
 
 
@@ -112,3 +113,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in the documents, with how much of each is there."""
     return decontamination.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+#: Longest text, in tokens, that fits a model's context.
+CONTEXT_TOKENS = 2048
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is too long for the model's context."""
+    docs = _table(spark, data_dir, "documents")
+    tokens = token_count(F.col("text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
