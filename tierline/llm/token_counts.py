@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 CACHE_BYTES = 32 << 20
+#: Texts that the tokenizer gets at once; what it returns for each takes about a kilobyte and more.
+_BATCH = 1024
 _ENTRY_BYTES = 150
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -76,7 +78,8 @@ class TokenCounter:
         self.by_words = ids[0] == ids[1] + ids[2] + ids[3] and not ids[4]
 
     def _lengths(self, texts: list[str]) -> list[int]:
-        return [len(found) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        batches = (texts[k : k + _BATCH] for k in range(0, len(texts), _BATCH))
+        return [len(found) for batch in batches for found in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
     def _word_lengths(self, words: list[str]) -> np.ndarray:
         known = self.known
