@@ -6,6 +6,8 @@ import json
 import re
 
 import pytest
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
 from tierline.operators import ledger, logs
 from tierline.plans import log_queries as lq
 from tierline.presets.survey import SURVEY_SCHEMA
@@ -145,3 +147,18 @@ def test_ledger_scan_and_upsert(spark):
     assert look["summary_run_id"] == legacy["run_id"]
     again = ledger.current(ledger.parse_entries(df.unionByName(df)))
     assert _sorted(again) == _sorted(ledger.current(ledger.parse_entries(df)))
+
+
+def test_ledger_takes_only_whole_json_documents(spark):
+    good = ['{"run_id": "a"}', ' [{"run_id": "b"}, {"run_id": "c"}] \n']
+    bad = ['{"run_id": "x"} trailing', '{"run_id": "x"} {"run_id": "y"}', '{"run_id": "x"}, {"run_id": "y"}', '{"run_id": "x"}] [1', '{"run_id": "x"}} {', '{"run_id": "x"}, "y": 1', "", "{"]
+    writes = spark.createDataFrame([("h", d) for d in good + bad], "host string, doc string")
+    assert sorted(r["run_id"] for r in ledger.parse_entries(writes).collect()) == ["a", "b", "c"]
+
+
+def test_unreadable_cells_are_listed_as_delivered(spark):
+    lines = ["name,age,bmi,note", '"x ""y""",seven,"7,5",seven', "a,30.0, 12 ,b", "b,1.5,NA,", "c,  ,0x1F", "", "d,99999999999999999999,1e2,q\r"]
+    table = spark.createDataFrame([("f", k + 1, line, None) for k, line in enumerate(lines)], "file_name string, line_no long, line string, received_at timestamp")
+    schema = StructType([StructField("age", LongType()), StructField("bmi", DoubleType()), StructField("name", StringType())])
+    got = {(r["line_no"], r["column_name"]): r["cell"] for r in csv_text.unreadable_cells(table, schema).collect()}
+    assert got == {(2, "age"): "seven", (2, "bmi"): "7,5", (4, "age"): "1.5", (5, "age"): "  ", (5, "bmi"): "0x1F", (7, "age"): "99999999999999999999"}

@@ -86,7 +86,9 @@ def parse_entries(writes: DataFrame, doc_col: str = "doc") -> DataFrame:
     """
     doc = F.col(doc_col)
     text = F.regexp_replace(doc, r"^\s+", "")
-    is_valid = F.get_json_object(text, "$").isNotNull()
+    # As the only element of an array and as the only value of an object: more text behind the value fails one of the two.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_valid = alone & (F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1)
     objects = (
         F.when(is_valid & text.startswith("["), F.from_json(text, ArrayType(StringType())))
         .when(is_valid & text.startswith("{"), F.array(text))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import ledger, logs
-from tierline.sources import storage, tables
+from tierline.sources import storage, tables, text_lines
 
 LOG_LINES = "log_lines"
 RUN_SUMMARIES = "run_summaries"
@@ -72,19 +72,25 @@ def run_summary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.lookup(log_run_rollup(spark, data_dir), ledger_entries(spark, data_dir))
 
 
-def log_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's span and status, its number of layer segments and its ledger status."""
-    grouped = grouped_records(spark, data_dir)
+def runs_overview(spark: SparkSession, lines: DataFrame, writes: DataFrame) -> DataFrame:
+    """Each run's span and status, its number of layer segments and its ledger status.
+
+    Records are attributed to their runs once and stored, as three summaries are made from them.
+    """
+    path = storage.new_run_dir(spark, "run-records")
+    columns = ("host", "log_file", "line_no", "ts", "level", "layer", "msg", "run_group", "status")
+    tables.write_parquet(logs.with_status(logs.attribute(logs.parse(lines))).select(*columns), path)
+    grouped = tables.read_parquet(spark, path)
     runs = logs.rollup(grouped)
     segs = (
         logs.segment_counts(logs.layer_segments(grouped))
         .groupBy("host", "run_id")
         .agg(F.count(F.lit(1)).cast("bigint").alias("segments"))
     )
-    status = ledger.lookup(runs, ledger_entries(spark, data_dir)).select("host", "run_id", "summary_status")
+    found = ledger.lookup(runs, ledger.parse_entries(writes)).select("host", "run_id", "summary_status")
     return (
         runs.join(segs, ["host", "run_id"], "left")
-        .join(status, ["host", "run_id"], "left")
+        .join(found, ["host", "run_id"], "left")
         .select(
             "host",
             "run_id",
@@ -98,6 +104,16 @@ def log_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview of all runs in the table of log lines."""
+    return runs_overview(spark, tables.read_table(spark, data_dir, LOG_LINES), tables.read_table(spark, data_dir, RUN_SUMMARIES))
+
+
+def text_log_runs(spark: SparkSession, log_dir: str, writes: DataFrame) -> DataFrame:
+    """Overview of all runs in a folder of text log files, ``<host>/<file>``, beside the ledger's writes."""
+    return runs_overview(spark, text_lines.log_lines(text_lines.text_rows(spark, log_dir)), writes)
+
+
 def run_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.scan(tables.read_table(spark, data_dir, RUN_SUMMARIES))
 

@@ -6,22 +6,28 @@ in a full Silver build, replacing the person's row in whichever table it now bel
 to. Everyone else is untouched. Tables are written as new versions (a table is never
 overwritten while it is read) and a list of merged files makes a repeated merge a no-op,
 so after every file is merged, in any grouping or order, both tables equal a full build.
+
+The Gold reports can be kept with them as sums: rows that enter valid Silver add their share, rows
+that leave it take theirs back, and no merge reads the rest of Silver for its reports.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.operators import running
 from tierline.plans import layers
 from tierline.presets.survey import SURVEY, SurveySpec
 from tierline.streaming.state import VersionedState
 
 
 class SilverMerge:
-    """Versioned valid Silver, quarantine and merged-file tables under ``root``."""
+    """Versioned valid Silver, quarantine and merged-file tables under ``root``; report sums if asked."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: SurveySpec = SURVEY):
+    def __init__(self, spark: SparkSession, root: str, spec: SurveySpec = SURVEY, reports: bool = False):
+        self.reports = reports
         self.spark = spark
         self.spec = spec
         self.state = VersionedState(spark, root)
@@ -52,24 +58,48 @@ class SilverMerge:
         stored = only_touched(valid_now, True).select(*base_cols).unionByName(
             only_touched(quar_now, True).select(*base_cols)
         )
-        new_valid, new_quar = layers.silver(stored.unionByName(fresh.select(*base_cols)), spec)
+        survivors = layers.survivors(stored.unionByName(fresh.select(*base_cols)), spec).persist(StorageLevel.MEMORY_AND_DISK)
+        new_valid, new_quar = layers.silver_split(survivors)
 
         valid_next = only_touched(valid_now, False).unionByName(new_valid)
         quar_next = only_touched(quar_now, False).unionByName(new_quar)
         files_next = files_now.unionByName(fresh.select(spec.source_column).distinct()).distinct()
 
-        self.state.write("valid", version, valid_next)
-        self.state.write("quarantine", version, quar_next)
-        self.state.write("files", version, files_next)
+        try:
+            self.state.write("valid", version, valid_next)
+            self.state.write("quarantine", version, quar_next)
+            self.state.write("files", version, files_next)
+            if self.reports:
+                sums = self._report_sums(running.changes(new_valid, only_touched(valid_now, True)))
+                earlier = self.state.read("sums", prev)
+                self.state.write("sums", version, running.merged(sums if earlier is None else earlier.unionByName(sums)))
+        finally:
+            survivors.unpersist()
         self.state.commit(version)
         return version
 
+    def _report_sums(self, changed: DataFrame) -> DataFrame:
+        spec = self.spec
+        changed = changed.withColumn("_keyed", F.when(F.col(spec.key).isNotNull(), 1.0))
+        outcomes = [source for source, _ in spec.lifestyle_outcomes]
+        return (
+            running.pair_sums(changed, spec.correlation_columns)
+            .unionByName(running.group_sums(changed, "factor", spec.lifestyle_factors, [*outcomes, "_keyed"]))
+            .unionByName(running.group_sums(changed, "profile", [spec.risk_column], spec.risk_features))
+        )
+
+    def gold(self) -> dict[str, DataFrame]:
+        """The three Gold reports over the merged valid rows, from their sums."""
+        spec, sums = self.spec, self.state.read("sums", self.state.latest())
+        label_orders = {name: bins for name, (_, bins) in spec.bins.items()}
+        return {
+            "gold_correlation_matrix": running.correlations(sums, spec.correlation_columns, spec.correlation_min_abs),
+            "gold_lifestyle_impact": running.factor_impact(sums, spec.lifestyle_factors, spec.lifestyle_outcomes, label_orders),
+            "gold_risk_profiles": running.group_profiles(sums, spec.risk_levels, spec.risk_features),
+        }
+
     def valid(self) -> DataFrame:
         return self.state.read("valid", self.state.latest())
 
     def quarantine(self) -> DataFrame:
         return self.state.read("quarantine", self.state.latest())
-
-    def merged_files(self) -> DataFrame:
-        return self.state.read("files", self.state.latest())
-

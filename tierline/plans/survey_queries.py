@@ -115,6 +115,11 @@ def survey_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.scan_csv_lines(tables.read_table(spark, data_dir, CSV_LINES), SURVEY_SCHEMA)
 
 
+def survey_csv_unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of CSV text exports that are lost because they hold text where a number belongs."""
+    return csv_text.unreadable_cells(tables.read_table(spark, data_dir, CSV_LINES), SURVEY_SCHEMA)
+
+
 def _read_csv_source(spark: SparkSession, path: str) -> DataFrame:
     return csv_text.scan_csv_lines(spark.read.parquet(path), SURVEY_SCHEMA)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tierline.operators import ledger, logs, ordered
+from tierline.sources import text_lines
 from tierline.streaming.state import VersionedState
 
 LOG_LINE_SCHEMA = StructType(
@@ -52,24 +53,11 @@ def log_line_stream(spark: SparkSession, landing: str, max_files: int | None = N
 
 
 def log_text_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
-    """Stream of log lines from closed text log files under ``landing/<host>/<file>``.
+    """Stream of closed text log files of any size under ``landing/<host>/<file>``.
 
-    Each file is read whole and split into numbered lines, so a line's number is its
-    position in the file; host and log file come from the file's path.
+    Host and log file come from the path. The handler numbers each batch's lines by their position.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.text(landing, wholetext=True).select(F.col("value"), F.col("_metadata.file_path").alias("_path"))
-    parts = F.split(F.col("_path"), "/")
-    host = F.element_at(parts, -2)
-    name = F.element_at(parts, -1)
-    lines = files.select(
-        host.alias("host"),
-        F.concat_ws("/", host, name).alias("log_file"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"),
-    )
-    return lines.select("host", "log_file", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    return text_lines.text_rows(spark, landing, stream=True, max_files=max_files)
 
 
 class LiveLogState:
@@ -92,7 +80,7 @@ class LiveLogState:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         st = self.state
         prev = st.latest_before(batch_id)
-        records = logs.parse(batch)
+        records = logs.parse(batch if "line_no" in batch.columns else text_lines.log_lines(batch))
         host_carry = st.read("host_carry", prev)
         grouped = logs.with_status(logs.attribute(records, self.block_size, host_carry))
         grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
