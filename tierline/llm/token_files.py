@@ -2,8 +2,8 @@
 
 The texts are range-partitioned by id, so that the files, by number, hold them in ascending order.
 Each task writes one Arrow file: batches with two fixed-size-list columns, ``ids`` and ``mask``
-(a byte per token: 1, and 0 for the padding behind the last one). All values lie side by side, so a
-memory-mapped file gives any sequence and its mask without a copy. A second Arrow file lists the documents in it.
+(false for the padding behind the last token). All values lie side by side, so a memory-mapped
+file gives any sequence without a copy; masks take a bit per token, and NumPy gets them unpacked. A second Arrow file lists the documents in it.
 
 A file is written under a passing name and then moved to its own, so a repeated task replaces
 nothing half-written. Folders may be on any store that the Arrow library opens by URI.
@@ -33,7 +33,7 @@ class _SequenceWriter:
     def __init__(self, sink, dtype: np.dtype, length: int):
         self.length, self.rows, self.dtype = length, max(1, BATCH_TOKENS // length), dtype
         kind = pa.from_numpy_dtype(dtype)
-        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.held, self.size, self.total = [], 0, 0
 
@@ -52,7 +52,7 @@ class _SequenceWriter:
             part = ids[start : min(start + step, end)]
             padded = np.zeros(-(-len(part) // self.length) * self.length, self.dtype)
             padded[: len(part)] = part
-            mask = (np.arange(len(padded)) < len(part)).view(np.uint8)
+            mask = np.arange(len(padded)) < len(part)
             columns = [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in (padded, mask)]
             self.file.write_batch(pa.RecordBatch.from_arrays(columns, schema=self.schema))
         self.held, self.size = [ids[end:].copy()], len(ids) - end
@@ -133,7 +133,7 @@ def sequence(reader: pa.ipc.RecordBatchFileReader, k: int) -> tuple[np.ndarray,
     per_batch = reader.get_batch(0).num_rows
     batch = reader.get_batch(k // per_batch)
     ids, mask = (batch.column(c)[k % per_batch].values for c in ("ids", "mask"))
-    return ids.to_numpy(zero_copy_only=True), mask.to_numpy(zero_copy_only=True)
+    return ids.to_numpy(zero_copy_only=True), mask.to_numpy(zero_copy_only=False)
 
 
 def _read_documents(path: str):
