@@ -8,12 +8,14 @@ under the shared work folder (``spark.checkpoint.dir``) and return what they sto
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tierline.operators import features, profile, quality, stats
-from tierline.plans import job, layers
+from tierline.plans import job, layers, replay
 from tierline.presets.survey import (
     AGE_BINS,
     BMI_BINS,
@@ -81,6 +83,29 @@ def valid_quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_parquet(spark, store.quarantine)
 
 
+def survey_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Bronze and Silver, then give repaired quarantined rows a second chance; list what became of them."""
+    store = _store(spark, "replayed")
+    job.run(spark, _parquet_source(spark, data_dir), store, layer="bronze")
+    job.run(spark, _parquet_source(spark, data_dir), store, layer="silver")
+    return replay.replay_quarantine(spark, store)
+
+
+def survey_combined_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One valid Silver table from typed rows and CSV text exports together.
+
+    Where rows of both deliveries are equally late, that of the CSV exports survives.
+    """
+    store = _store(spark, "combined")
+    batch_id, at = job.ingest_batch()
+    deliveries = (responses(spark, data_dir), survey_csv_scan(spark, data_dir))
+    stamped = [layers.bronze(rows, batch_id=batch_id, ingested_at=at).withColumn("_delivery", F.lit(k)) for k, rows in enumerate(deliveries)]
+    tables.write_parquet(stamped[0].unionByName(stamped[1]), store.bronze)
+    counts = job.run_silver(spark, store, replace(SURVEY, latest_order=(*SURVEY.latest_order, "_delivery")))
+    job.log.info("Combined Silver: %(rows_in)s rows in, %(rows_valid)s valid, %(rows_quarantined)s quarantined", counts)
+    return tables.read_parquet(spark, store.silver).drop("_delivery")
+
+
 def survey_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all layers and list the Gold reports written, with their row counts."""
     store = _store(spark, "gold")
@@ -265,6 +290,26 @@ def gold_report_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_csv_report(spark, store.gold("gold_lifestyle_impact"), LIFESTYLE_REPORT_SCHEMA)
 
 
+CORRELATION_REPORT_SCHEMA = StructType(
+    [
+        StructField("variable_1", StringType()),
+        StructField("variable_2", StringType()),
+        StructField("correlation", DoubleType()),
+        StructField("abs_correlation", DoubleType()),
+    ]
+)
+
+
+def gold_correlation_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job, then read the written correlation report back and compare its text with what was written."""
+    store = _store(spark, "readback")
+    job.run(spark, _parquet_source(spark, data_dir), store)
+    report = tables.read_csv_report(spark, store.gold("gold_correlation_matrix"), CORRELATION_REPORT_SCHEMA)
+    written = layers.gold_correlation_matrix(tables.read_parquet(spark, store.silver))
+    tables.require_same_text(written, report)
+    return report
+
+
 # ---- profiling ----------------------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,3 +65,12 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+
+
+def require_same_text(written: DataFrame, read: DataFrame) -> None:
+    """Raise ``ValueError`` unless both have the same rows in their text columns, repeats counted."""
+    text = [f.name for f in written.schema.fields if isinstance(f.dataType, StringType)]
+    a, b = written.select(*text), read.select(*text)
+    differs = a.exceptAll(b).unionByName(b.exceptAll(a)).first()
+    if differs:
+        raise ValueError(f"the report's text changed on its way: {differs.asDict()}")
