@@ -352,3 +352,20 @@ def test_odd_and_empty_tables_keep_their_rows(spark, docs, empty):
     ]
     for job in jobs:
         assert job(docs).count() == docs.count() and job(empty).count() == 0
+
+
+def test_url_rules_without_a_whole_token_still_run(spark):
+    pages = spark.createDataFrame([("http://intranet/x",), ("http://my.intranet",), ("http://other/intranet",), (None,)], "url string")
+    judged = url_filter.judge_urls(spark, pages, [url_filter.prefix_rule("block", "intranet"), url_filter.UrlRule("odd", "block", "(?:foo|bar)", (), 0)])
+    assert [r["judged"]["verdict"] for r in judged.orderBy("url").collect()] == ["allow", "block", "block", "allow"]
+
+
+def test_numbers_that_are_no_digits_are_no_letters():
+    learned = {"a": b"some words of one language " * 9, "b": b"andere Worte einer Sprache " * 9}
+    assert language_id.Classifier(learned).predict("½ ² 12") == ("und", 0.0)
+
+
+def test_license_scan_returns_columns_of_any_name(spark):
+    docs = spark.createDataFrame([("mine", "general public license", "k"), ("yours", None, "l")], "scan string, text string, key string")
+    found = license_scan.scan_licenses(spark, docs, [license_scan.Template("gpl", "general public license")])
+    assert sorted((r["scan"], r["key"], len(r["licenses"])) for r in found.collect()) == [("mine", "k", 1), ("yours", "l", 0)]

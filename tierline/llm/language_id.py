@@ -8,7 +8,6 @@ runner-up is nearly as small, the text is like no language in particular and may
 
 from __future__ import annotations
 
-import re
 
 import pyarrow as pa
 import zstandard
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 SEGMENT = 1 << 14
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def sample_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", samples: int = 200, excerpt: int = 600) -> dict[str, bytes]:
@@ -51,7 +49,7 @@ class Classifier:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, margin): by how much the best size undercuts the second, as a share of it."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         data = text.lower().encode()
         parts = [data[k : k + SEGMENT] for k in range(0, len(data), SEGMENT)]

@@ -196,7 +196,6 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, templates: Sequence[Temp
         .groupBy("key")
         .agg(F.array_sort(F.collect_list(F.struct("first", "last", "template", "label", "score"))).alias("licenses"))
     )
-    scanned = docs.withColumn("scan", scan)
-    kept = [scanned[c] for c in docs.columns]
+    scanned = docs.select(F.struct("*").alias("row"), scan.alias("scan"))
     none = F.array().cast("array<struct<first:int,last:int,template:int,label:string,score:double>>")
-    return scanned.join(spans, scanned["scan.key"] == spans["key"], "left").select(*kept, scanned["scan.n_words"], F.coalesce("licenses", none).alias("licenses"))
+    return scanned.join(spans, scanned["scan.key"] == spans["key"], "left").select("row.*", "scan.n_words", F.coalesce("licenses", none).alias("licenses"))

@@ -78,10 +78,11 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[UrlRule],
     words = (
         parts.select(F.col("judged_key").alias("key"))
         .distinct()
-        .withColumn("token", F.explode(F.array_distinct(F.split("key", "[^A-Za-z0-9]+"))))
+        .withColumn("token", F.explode(F.array_union(F.split("key", "[^A-Za-z0-9]+"), F.array(F.lit("")))))
     )
     table = spark.createDataFrame([(r.name, r.verdict, r.pattern, list(r.tokens), r.rank) for r in rules], "rule string, verdict string, pattern string, tokens array<string>, rank int")
-    literals = table.withColumn("token", F.explode("tokens")).drop("tokens")
+    # Every address has the empty token, which fetches the rules without a literal one.
+    literals = table.withColumn("token", F.explode_outer("tokens")).drop("tokens").fillna("", "token")
     known = words.join(F.broadcast(literals.select("token").distinct()), "token").groupBy("token").agg(F.count("*").alias("uses"))
     rarest = Window.partitionBy("rule", "pattern").orderBy(F.coalesce("uses", F.lit(0)), "token")
     index = stored(spark, literals.join(known, "token", "left").withColumn("nth", F.row_number().over(rarest)).filter("nth = 1").drop("nth", "uses"), "url-rules")
