@@ -1,11 +1,11 @@
 """Incremental Silver: merge newly arrived Bronze rows into stored Silver and quarantine.
 
-Only the respondents present in the new rows are recomputed: their stored surviving
-row competes with their new rows, the latest wins, and it is validated and enriched as
-in a full Silver build, replacing the person's row in whichever table it now belongs
-to. Everyone else is untouched. Tables are written as new versions (a table is never
-overwritten while it is read) and a list of merged files makes a repeated merge a no-op,
-so after every file is merged, in any grouping or order, both tables equal a full build.
+Silver and quarantine lie in parts by hash of the respondent. A merge reads and replaces only the parts
+of the respondents in the new rows: stored surviving rows compete with the new ones, the latest of each
+respondent wins, and it is validated and enriched as in a full Silver build and goes to the table it
+now belongs to. Tables are written as new versions (a part is never overwritten while it is read), and
+a list of merged files makes a repeated merge write nothing, so after every file is merged, in any
+grouping or order, both tables equal a full build.
 
 The Gold reports can be kept with them as sums: rows that enter valid Silver add their share, rows
 that leave it take theirs back, and no merge reads the rest of Silver for its reports.
@@ -16,62 +16,54 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierline.operators import running
 from tierline.plans import layers
 from tierline.presets.survey import SURVEY, SurveySpec
-from tierline.streaming.state import VersionedState
+from tierline.streaming.state import HashedTable, VersionedState, matching
 
 
 class SilverMerge:
-    """Versioned valid Silver, quarantine and merged-file tables under ``root``; report sums if asked."""
+    """Versioned valid Silver, quarantine and merged-file tables under ``root``; report sums if asked.
 
-    def __init__(self, spark: SparkSession, root: str, spec: SurveySpec = SURVEY, reports: bool = False):
+    ``parts`` should grow with the table, so that a part stays at some gigabytes, and must stay the
+    same for as long as a ``root`` is used.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: SurveySpec = SURVEY, reports: bool = False, parts: int = 64):
         self.reports = reports
         self.spark = spark
         self.spec = spec
         self.state = VersionedState(spark, root)
-
-    def _read(self, table: str, version: int | None, like: DataFrame) -> DataFrame:
-        df = self.state.read(table, version)
-        return df if df is not None else self.spark.createDataFrame([], like.schema)
+        bronze = layers.bronze(spark.createDataFrame([], spec.schema), spec)
+        self.columns = bronze.columns
+        self.files_schema = StructType([bronze.schema[spec.source_column]])
+        valid, quarantine = layers.silver(bronze, spec)
+        self.valid_table = HashedTable(self.state, "valid", spec.key, valid.schema, parts)
+        self.quarantine_table = HashedTable(self.state, "quarantine", spec.key, quarantine.schema, parts)
 
     def merge(self, new_bronze: DataFrame) -> int:
-        """Merge Bronze rows of files not merged before; returns the new version number."""
-        spec = self.spec
-        key = spec.key
-        prev = self.state.latest()
-        version = 0 if prev is None else prev + 1
-        base_cols = new_bronze.columns
-        template = layers.survivors(new_bronze.limit(0), spec)
-        valid_now = self._read("valid", prev, layers.silver_split(template)[0])
-        quar_now = self._read("quarantine", prev, template)
-        files_now = self._read("files", prev, new_bronze.select(spec.source_column).limit(0))
-
-        fresh = new_bronze.join(files_now, spec.source_column, "left_anti")
-        touched = fresh.select(key).distinct()
-
-        def only_touched(df: DataFrame, keep: bool) -> DataFrame:
-            cond = df[key].eqNullSafe(touched[key])
-            return df.join(touched, cond, "left_semi" if keep else "left_anti")
-
-        stored = only_touched(valid_now, True).select(*base_cols).unionByName(
-            only_touched(quar_now, True).select(*base_cols)
-        )
-        survivors = layers.survivors(stored.unionByName(fresh.select(*base_cols)), spec).persist(StorageLevel.MEMORY_AND_DISK)
-        new_valid, new_quar = layers.silver_split(survivors)
-
-        valid_next = only_touched(valid_now, False).unionByName(new_valid)
-        quar_next = only_touched(quar_now, False).unionByName(new_quar)
-        files_next = files_now.unionByName(fresh.select(spec.source_column).distinct()).distinct()
+        """Merge Bronze rows of files not merged before; returns the version that holds them."""
+        spec, prev = self.spec, self.state.latest()
+        files = self.state.read_appended("files", self.files_schema).withColumnRenamed(spec.source_column, "_merged")
+        fresh = new_bronze.select(*self.columns).join(files, F.col(spec.source_column).eqNullSafe(F.col("_merged")), "left_anti")
+        touched = {row["part"] for row in fresh.select(self.valid_table.part().alias("part")).distinct().collect()}
+        if not touched and prev is not None:
+            return prev
 
+        version = 0 if prev is None else prev + 1
+        valid_now = self.valid_table.read(prev, touched)
+        stored = valid_now.select(*self.columns).unionByName(self.quarantine_table.read(prev, touched).select(*self.columns))
+        survivors = layers.survivors(stored.unionByName(fresh), spec).persist(StorageLevel.MEMORY_AND_DISK)
+        valid, quarantine = layers.silver_split(survivors)
         try:
-            self.state.write("valid", version, valid_next)
-            self.state.write("quarantine", version, quar_next)
-            self.state.write("files", version, files_next)
+            self.valid_table.replace(version, prev, valid, touched)
+            self.quarantine_table.replace(version, prev, quarantine, touched)
+            fresh.select(spec.source_column).distinct().write.mode("overwrite").parquet(self.state.append_path("files", version))
             if self.reports:
-                sums = self._report_sums(running.changes(new_valid, only_touched(valid_now, True)))
-                earlier = self.state.read("sums", prev)
+                changed = running.changes(matching(valid, fresh, [spec.key]), matching(valid_now, fresh, [spec.key]))
+                sums, earlier = self._report_sums(changed), self.state.read("sums", prev)
                 self.state.write("sums", version, running.merged(sums if earlier is None else earlier.unionByName(sums)))
         finally:
             survivors.unpersist()
@@ -99,7 +91,7 @@ class SilverMerge:
         }
 
     def valid(self) -> DataFrame:
-        return self.state.read("valid", self.state.latest())
+        return self.valid_table.read(self.state.latest())
 
     def quarantine(self) -> DataFrame:
-        return self.state.read("quarantine", self.state.latest())
+        return self.quarantine_table.read(self.state.latest())

@@ -7,7 +7,8 @@ last run id, each run's last layer and segment number - comes from the state com
 by the previous batch, exactly as the block summaries carry it between blocks. So after
 all lines have arrived, the live tables equal the batch queries over the whole input.
 
-State per run is one small row (rollup parts, segment counts), never the run's lines.
+State per run is one small row (rollup parts, segment counts), never the run's lines, and a batch
+stores the rows of the runs it touched.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tierline.operators import ledger, logs, ordered
 from tierline.sources import text_lines
-from tierline.streaming.state import VersionedState
+from tierline.streaming.state import VersionedState, matching
+
+RUN = ("host", "run_group")
+SEGMENT = (*RUN, "segment_no")
 
 LOG_LINE_SCHEMA = StructType(
     [
@@ -81,7 +85,7 @@ class LiveLogState:
         st = self.state
         prev = st.latest_before(batch_id)
         records = logs.parse(batch if "line_no" in batch.columns else text_lines.log_lines(batch))
-        host_carry = st.read("host_carry", prev)
+        host_carry = st.current("host_carry", prev, ["host"])
         grouped = logs.with_status(logs.attribute(records, self.block_size, host_carry))
         grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -89,47 +93,39 @@ class LiveLogState:
             logs.search(grouped, self.search_level, self.search_term).write.mode("overwrite").parquet(
                 st.append_path("matches", batch_id)
             )
-            self._update_carry(grouped, host_carry, batch_id)
-            self._update_rollup(grouped, st.read("rollup", prev), batch_id)
-            self._update_segments(grouped, st.read("segments", prev), batch_id)
+            self._update_carry(grouped, batch_id)
+            self._update_rollup(grouped, st.current("rollup", prev, RUN), batch_id)
+            self._update_segments(grouped, st.current("segments", prev, SEGMENT), batch_id)
             self._update_levels(grouped, st.read("levels", prev), batch_id)
         finally:
             grouped.unpersist()
         st.commit(batch_id)
 
-    def _update_carry(self, grouped: DataFrame, old: DataFrame | None, batch_id: int) -> None:
+    def _update_carry(self, grouped: DataFrame, batch_id: int) -> None:
         last = (
             grouped.filter(F.col("run_id").isNotNull())
             .groupBy("host")
             .agg(F.max_by("run_id", F.struct("log_file", "line_no")).alias("_carry"))
         )
-        if old is not None:
-            last = old.join(last.withColumnRenamed("_carry", "_new"), "host", "full").select(
-                "host", F.coalesce(F.col("_new"), F.col("_carry")).alias("_carry")
-            )
-        self.state.write("host_carry", batch_id, last)
+        self.state.change("host_carry", batch_id, last, ["host"])
 
     def _update_rollup(self, grouped: DataFrame, old: DataFrame | None, batch_id: int) -> None:
         parts = logs.rollup_parts(grouped)
         if old is not None:
-            parts = logs.merge_rollup_parts(old.unionByName(parts))
-        self.state.write("rollup", batch_id, parts)
+            parts = logs.merge_rollup_parts(matching(old, grouped, RUN).unionByName(parts))
+        self.state.change("rollup", batch_id, parts, RUN)
 
     def _update_segments(self, grouped: DataFrame, old: DataFrame | None, batch_id: int) -> None:
         carry = None
         if old is not None:
-            carry = old.groupBy("host", "run_group").agg(F.max(F.struct("segment_no", "layer")).alias("_m")).select(
-                "host", "run_group", F.col("_m.layer").alias("_prev_value"), F.col("_m.segment_no").alias("_prev_seg")
-            )
+            # Only a run's last segment can go on.
+            last = matching(old, grouped, RUN).groupBy(*RUN).agg(F.max(F.struct("segment_no", "layer", "line_count")).alias("_m")).select(*RUN, "_m.*")
+            carry = last.select(*RUN, F.col("layer").alias("_prev_value"), F.col("segment_no").alias("_prev_seg"))
         segmented = logs.layer_segments(grouped, self.block_size, carry)
-        counts = segmented.groupBy("host", "run_group", "segment_no").agg(
-            F.first("layer").alias("layer"), F.count(F.lit(1)).alias("line_count")
-        )
+        counts = segmented.groupBy(*SEGMENT).agg(F.first("layer").alias("layer"), F.count(F.lit(1)).alias("line_count"))
         if old is not None:
-            counts = old.unionByName(counts).groupBy("host", "run_group", "segment_no").agg(
-                F.first("layer").alias("layer"), F.sum("line_count").alias("line_count")
-            )
-        self.state.write("segments", batch_id, counts)
+            counts = last.unionByName(counts).groupBy(*SEGMENT).agg(F.first("layer").alias("layer"), F.sum("line_count").alias("line_count"))
+        self.state.change("segments", batch_id, counts, SEGMENT)
 
     def _update_levels(self, grouped: DataFrame, old: DataFrame | None, batch_id: int) -> None:
         counts = logs.level_stats_parts(grouped)
@@ -146,18 +142,17 @@ class LiveLogState:
         return self.state.read_appended("matches", MATCH_SCHEMA)
 
     def runs(self) -> DataFrame:
-        parts = self.state.read("rollup", self.state.latest())
-        return logs.rollup_final(parts)
+        return logs.rollup_final(self.state.current("rollup", self.state.latest(), RUN))
 
     def segments(self) -> DataFrame:
-        counts = self.state.read("segments", self.state.latest())
+        counts = self.state.current("segments", self.state.latest(), SEGMENT)
         return counts.select(
             "host", F.col("run_group").alias("run_id"), "segment_no", "layer", F.col("line_count").cast("bigint")
         )
 
     def level_stats(self) -> DataFrame:
         latest = self.state.latest()
-        runs = self.state.read("rollup", latest).count()
+        runs = self.state.current("rollup", latest, RUN).count()
         return self.state.read("levels", latest).select(
             *[F.col(c).cast("bigint").alias(c) for c in ("total", "debug", "info", "warning", "error")],
             F.lit(runs).cast("bigint").alias("runs"),
@@ -183,15 +178,15 @@ class LiveLedger:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.state.latest_before(batch_id)
         entries = ledger.parse_entries(batch).filter(F.col("run_id").isNotNull()).withColumn("_short", ledger.short_id())
-        old = self.state.read("best", prev)
+        old = self.state.current("best", prev, ["host", "_short"])
         if old is not None:
-            entries = old.unionByName(entries)
+            entries = matching(old, entries, ["host", "_short"]).unionByName(entries)
         best = ledger._winner(entries, ["host", "_short"], ["written_at", "_pos"])
-        self.state.write("best", batch_id, best)
+        self.state.change("best", batch_id, best, ["host", "_short"])
         self.state.commit(batch_id)
 
     def best(self) -> DataFrame | None:
-        return self.state.read("best", self.state.latest())
+        return self.state.current("best", self.state.latest(), ["host", "_short"])
 
 
 def live_lookup(runs: DataFrame, best: DataFrame | None) -> DataFrame:
