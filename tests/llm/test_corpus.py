@@ -165,6 +165,29 @@ def test_secret_threshold_keeps_the_asked_recall():
         assert (scores >= net.threshold).mean() >= recall
 
 
+def test_generated_findings_teach_keys_of_other_formats(spark):
+    """Keys whose formats were not taught are found, and ordinary text is left alone."""
+    other = [f for f in secret_scan.KEY_FORMATS if f[0] in ("ghp_", "sk_live_") or f[2] == 40]
+    net = secret_scan.trained_on(secret_scan.generated_findings(formats=[f for f in secret_scan.KEY_FORMATS if f not in other]))
+    draw = random.Random(12)
+    keys = [begin + "".join(draw.choice(letters) for _ in range(n)) for begin, letters, n in other * 60]
+    plain = ["see docs/setup-guide-2024/index and my_first_function_name2", "https://example.org/articles/2023/11/how-to-bake-bread", "release-notes-v12-final-draft"]
+    texts = [f"use {key} for it" for key in keys] + plain
+    got = by_id(secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), net))
+    found = [[(s["start"], s["end"]) for s in got[k]["secrets"] if s["kind"] == secret_scan.LEARNED or s["score"] == 1] for k in range(len(texts))]
+    assert sum(bool(f) for f in found[: len(keys)]) >= 0.9 * len(keys)
+    assert not any(found[len(keys) :])
+
+
+def test_reviewed_and_confirmed_findings(spark):
+    rows = [("é key QWERTYUIOP123456 x", 6, 22, True), ("é key QWERTYUIOP123456 x", 6, 22, True), ("a/path/to/2024/x", 0, 16, False), (None, 0, 4, True), ("text", None, 4, True)]
+    windows, labels = secret_scan.reviewed_findings(spark.createDataFrame(rows, "text string, start int, end int, secret boolean"))
+    assert dict(zip(windows, labels)) == {secret_scan.window(t, a, b): s for t, a, b, s in rows[1:3]}
+    texts = ["token=QWERTYUIOP123456ASDFGH", "token=QWERTYUIOP123456ASDFGH", "plain-run-of-2024-words", None, ""]
+    windows, labels = secret_scan.confirmed_findings(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert windows == [secret_scan.window(texts[0], 0, len(texts[0]))] and labels == [True]
+
+
 def test_secret_behind_a_long_path(spark):
     draw = random.Random(6)
     key = lambda n: "".join(draw.choice("ABCDEFGHKLMNPQRSTUVWXYZ0123456789") for _ in range(n))
@@ -369,3 +392,13 @@ def test_license_scan_returns_columns_of_any_name(spark):
     docs = spark.createDataFrame([("mine", "general public license", "k"), ("yours", None, "l")], "scan string, text string, key string")
     found = license_scan.scan_licenses(spark, docs, [license_scan.Template("gpl", "general public license")])
     assert sorted((r["scan"], r["key"], len(r["licenses"])) for r in found.collect()) == [("mine", "k", 1), ("yours", "l", 0)]
+
+
+def test_small_sources_land_near_their_targets(spark):
+    rows = [(k, prose(k, 20 + 37 * k % 400), "abc"[k % 3]) for k in range(150)] + [(None, "x y", None), (1, None, "a")]
+    planned = mixing.planned_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(planned) == len(rows)
+    for source in "abc":
+        mine = [r["mix"] for r in planned if r["source"] == source]
+        taken = sum(m["size"] * m["copies"] for m in mine)
+        assert abs(taken - mine[0]["target"]) <= 0.03 * mine[0]["target"] + 20

@@ -22,13 +22,16 @@ def sample_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: s
     """Sample text per language: excerpts of at most ``samples`` different labelled texts each.
 
     The texts are picked by their hash, so the choice does not depend on order or partitions. Only
-    hashes are ranked; the excerpts are fetched afterwards. Rows without a label or text are left
+    hashes are ranked, first within groups of each language, so that a common language is not ranked
+    in one task; the excerpts are fetched afterwards. Rows without a label or text are left
     out. The result is bounded by samples x excerpt characters per language.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text != ''")
     keyed = known.withColumn("pick", F.xxhash64("text"))
-    order = Window.partitionBy("lang").orderBy("pick")
-    picks = keyed.select("lang", "pick").distinct().withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= samples)
+    picks = keyed.select("lang", "pick").distinct()
+    for group in (["lang", F.pmod("pick", F.lit(16))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("pick")
+        picks = picks.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= samples).drop("nth")
     texts = keyed.join(F.broadcast(picks.select("lang", "pick")), ["lang", "pick"]).groupBy("lang", "pick").agg(F.min(F.left("text", F.lit(excerpt))).alias("text"))
     found: dict[str, list[str]] = {}
     for row in texts.orderBy("lang", "pick").collect():

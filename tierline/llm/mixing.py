@@ -2,8 +2,9 @@
 
 Sizes are summed per source, a target is derived for each source, and a document is emitted
 floor(rate) times plus once more with a probability equal to the rate's fraction, where rate is
-its source's target over its source's size. The extra copy is drawn from a hash of the seed and
-the document's id, so reruns agree and no state is shared between tasks.
+its source's target over its source's size. The extra copy is drawn from a hash of a seed and
+the document's id, so reruns agree and no state is shared between tasks. A source of few documents
+can miss its target by chance, so several seeds are tried, and each source keeps the one that lands nearest.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -48,6 +49,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_rate: float)
     )
 
 
+def _copies(rate: Column, seed: Column, id_col: str) -> Column:
+    """floor(rate) copies, and one more with the fraction as its probability."""
+    draw = F.pmod(F.xxhash64(seed, F.col(id_col)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+
+def nearest_seeds(sized: DataFrame, targets: DataFrame, id_col: str, seeds: Sequence[int]) -> DataFrame:
+    """``targets`` with ``rate`` and, per source, the ``seed`` whose draws take nearest to its target.
+
+    ``sized`` has a row per document: its id, ``source`` and ``size``. All seeds are summed in one scan.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    rated = targets.withColumn("rate", rate)
+    named = rated.select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    drawn = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source").agg(
+        F.array(*[F.sum(F.col("size") * _copies(F.col("_rate"), F.lit(seed), id_col)) for seed in seeds]).alias("_taken")
+    )
+    misses = F.transform("_taken", lambda taken: F.abs(taken - F.col("target")))
+    nearest = F.get(F.array(*[F.lit(seed) for seed in seeds]), (F.array_position(misses, F.array_min(misses)) - 1).cast("int"))
+    return rated.join(drawn, F.col("source").eqNullSafe(F.col("_source"))).select("source", "source_size", "target", "rate", nearest.alias("seed"))
+
+
 def planned_copies(
     spark: SparkSession,
     docs: DataFrame,
@@ -57,24 +80,25 @@ def planned_copies(
     weights: Sequence[float] = (5, 2, 1),
     max_rate: float = 3.0,
     seed: int = 17,
+    draws: int = 64,
 ) -> DataFrame:
     """Every input row with what the mix does to it.
 
     Adds to the columns of ``docs`` the struct ``mix``: ``size`` (words; 0 for NULL text),
     ``source_size``, ``target`` (words the mix takes from the source) and ``copies``. Repeated rows
     have equal ids and so equal copies. A source without words has the target 0, and its documents
-    are not taken. An empty table gives no rows. The targets are a stored table with one row per
-    source, so that the planner knows its size when it picks the join.
+    are not taken. An empty table gives no rows. Seeds ``seed`` to ``seed + draws - 1`` are tried. The
+    targets are a stored table with one row per source, so that the planner knows its size when it picks the join.
     """
     size = word_count(F.col(text_col).cast("string"))
-    sizes = docs.select(F.col(source_col).alias("source"), size.alias("size")).groupBy("source").agg(F.sum("size").alias("source_size"))
+    sized = docs.select(F.col(source_col).alias("source"), F.col(id_col).alias("_id"), size.alias("size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(spark, source_targets(sizes, weights, max_rate), "mix-targets")
-    targets = targets.select(F.struct("source", "source_size", "target").alias("mix_source"))
-    rate = F.when(F.col("mix_source.source_size") > 0, F.col("mix_source.target") / F.col("mix_source.source_size")).otherwise(F.lit(0.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+    chosen = stored(spark, nearest_seeds(sized, targets, "_id", range(seed, seed + draws)), "mix-seeds")
+    chosen = chosen.select(F.struct("source", "source_size", "target", "rate", "seed").alias("mix_source"))
+    copies = _copies(F.col("mix_source.rate"), F.col("mix_source.seed"), id_col)
     mix = F.struct(size.alias("size"), "mix_source.source_size", "mix_source.target", copies.alias("copies"))
-    return docs.join(targets, F.col(source_col).eqNullSafe(F.col("mix_source.source")), "left").withColumn("mix", mix).drop("mix_source")
+    return docs.join(chosen, F.col(source_col).eqNullSafe(F.col("mix_source.source")), "left").withColumn("mix", mix).drop("mix_source")
 
 
 def mixed(planned: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each document: counts per kind, a digest of the pattern spans, and all spans."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    net = secret_scan.train(*secret_scan.labelled_findings(docs))
+    net = secret_scan.trained_on(secret_scan.generated_findings(), secret_scan.confirmed_findings(docs))
     return _span_digest(secret_scan.find_secrets(docs, net), "secrets", [p[0] for p in secret_scan.PATTERNS])
 
 

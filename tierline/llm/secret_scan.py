@@ -2,21 +2,24 @@
 
 A candidate is a long run of key characters with letters and digits. A small convolutional network
 reads the run in overlapping windows, each with the characters around it, and the likeliest window
-speaks for the run: a key may stand behind a long path. The network is trained on findings that carry a label, then
-its scores are calibrated on findings it has not seen, and the threshold is the highest one that
+speaks for the run: a key may stand behind a long path. The network is trained on findings that carry a label:
+a table of reviewed findings, runs that a fixed pattern confirms, and generated runs, which are keys of
+published formats or names, paths and dates. A run that merely no pattern confirms is never taught as
+harmless. Scores are calibrated on findings the network has not seen, and the threshold is the highest one that
 still recalls the asked share of them. Scanning runs in Arrow batches with numpy.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Kinds in their order: name, pattern, the group whose length counts, and its least length.
@@ -33,6 +36,35 @@ BEFORE, INSIDE, AFTER = 24, 40, 8
 STEP = INSIDE // 2
 MOST_WINDOWS = 1 << 14
 
+ALPHANUMERIC = string.ascii_letters + string.digits
+#: Key formats of common services: how a key begins, the characters of the rest, and their number.
+KEY_FORMATS = (
+    ("", string.ascii_uppercase + string.digits, 24),
+    ("", ALPHANUMERIC, 32),
+    ("", ALPHANUMERIC + "+/", 40),
+    ("", ALPHANUMERIC + "-_", 43),
+    ("AIza", ALPHANUMERIC + "-_", 35),
+    ("ghp_", ALPHANUMERIC, 36),
+    ("glpat-", ALPHANUMERIC + "-_", 20),
+    ("hf_", string.ascii_letters, 34),
+    ("npm_", ALPHANUMERIC, 36),
+    ("shpat_", string.hexdigits[:16], 32),
+    ("sk_live_", ALPHANUMERIC, 24),
+    ("xoxb-", ALPHANUMERIC, 48),
+)
+#: Words that names and paths in texts about software are made of.
+NAME_WORDS = (
+    "about account api app archive article assets backup blog branch build cache category chapter client code common config content "
+    "core customer data default deploy design dist docs download draft edit email error event example export feature file final first "
+    "format function get github guide handler help history home html http image import index info install internal item java json kernel "
+    "large last layer lib library linux list local log login main manager media message model module monthly network news node notes "
+    "number object online order output package page parser patch photo player plugin post price product profile project public python "
+    "query quick release report request resource response result review sample schedule schema screenshot script search second section "
+    "server service session set settings shared simple site source spring src static status storage string strength style summary "
+    "support system table task team template test text theme thread through title tools tracking travel tutorial type update upload "
+    "user usr utils value version video view weather website week window with world writing year"
+).split()
+
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind's rank, end) of every pattern match that is long enough, in order."""
@@ -148,41 +180,89 @@ def candidates(text: str) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
-def labelled_findings(docs: DataFrame, text_col: str = "text", most: int = 4000) -> tuple[list[bytes], list[bool]]:
-    """Findings to learn from: windows of long runs, labelled by whether a pattern confirms the run.
+def generated_findings(count: int = 4000, formats: Sequence[tuple[str, str, int]] = KEY_FORMATS, seed: int = 9) -> tuple[list[bytes], list[bool]]:
+    """``count`` labelled windows, half of random keys of the given formats, half of ordinary runs.
+
+    Ordinary runs are words joined as names, titles or paths, with numbers, dates or versions between
+    them, and identifiers in groups. Both kinds stand in the same surroundings.
+    """
+    rng = np.random.default_rng(seed)
+    pick = lambda options: options[int(rng.integers(len(options)))]
+    digits = lambda n: "".join(pick(string.digits) for _ in range(n))
+
+    def key() -> str:
+        begin, letters, length = pick(formats)
+        return begin + "".join(pick(letters) for _ in range(length))
+
+    def ordinary() -> str:
+        if rng.random() < 0.15:
+            return pick("-_").join("".join(pick("0123456789abcdef") for _ in range(n)) for n in (8, 4, 4, 4, 12))
+        shape = pick((str.lower, str.lower, str.title, str.upper))
+        numbers = (lambda: digits(1), lambda: digits(4), lambda: f"20{digits(2)}-{digits(2)}-{digits(2)}", lambda: f"v{digits(2)}", lambda: digits(8))
+        parts = [shape(pick(NAME_WORDS)) for _ in range(rng.integers(2, 12))]
+        parts.insert(int(rng.integers(len(parts) + 1)), pick(numbers)())
+        return pick(("-", "_", "/", "/", "")).join(parts)
+
+    around = lambda: " ".join(pick(NAME_WORDS) for _ in range(5))
+    windows, labels = [], []
+    while len(windows) < count:
+        secret = len(windows) % 2 == 0
+        run, before, after = key() if secret else ordinary(), around() + pick((" ", " ", "\n", ": ", " = '", '("')), pick((" ", "\n", "'", '")', ". ")) + around()
+        text, spans = before + run + after, list(pieces(len(before), len(before) + len(run)))
+        windows.append(window(text, *pick(spans)))
+        labels.append(secret)
+    return windows, labels
+
+
+def _sampled(found: DataFrame, most: int) -> tuple[list[bytes], list[bool]]:
+    """At most ``most`` different windows of each label, picked by hash; no more than these reach the driver."""
+    groups = 16
+    order = Window.partitionBy("secret", F.pmod("pick", F.lit(groups))).orderBy("pick", "piece")
+    picked = found.distinct().withColumn("pick", F.xxhash64("piece")).withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= most // groups)
+    rows = sorted(picked.collect(), key=lambda r: (r["pick"], r["secret"]))
+    unique = {bytes(r["piece"]): r["secret"] for r in rows}
+    return list(unique), list(unique.values())
+
+
+def reviewed_findings(findings: DataFrame, most: int = 4000) -> tuple[list[bytes], list[bool]]:
+    """Windows of a table of reviewed findings: ``text``, ``start``, ``end`` (code points) and ``secret``.
 
-    A confirmed run gives the window that holds most of the pattern's span, so that a share of these
-    windows is a share of secrets; its other windows may hold none of the secret. Any other run gives
-    all of its windows. At most ``most`` different windows of each label, picked by hash over all texts, reach the driver.
+    Rows with a NULL are left out. A window labelled both ways counts as a secret.
     """
 
-    def record(rows: set[tuple[bytes, bool]]) -> pa.RecordBatch:
-        columns = list(zip(*sorted(rows))) or [[], []]
-        return pa.RecordBatch.from_arrays([pa.array(list(columns[0]), pa.binary()), pa.array(list(columns[1]), pa.bool_())], ["piece", "secret"])
+    def run(batches):
+        for batch in batches:
+            rows = [(window(r["text"], *piece), r["secret"]) for r in batch.to_pylist() for piece in pieces(r["start"], r["end"])]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.bool_())], ["piece", "secret"])
+
+    known = findings.select(F.col("text").cast("string"), F.col("start").cast("long"), F.col("end").cast("long"), F.col("secret").cast("boolean")).dropna()
+    return _sampled(known.mapInArrow(run, "piece binary, secret boolean"), most)
+
+
+def confirmed_findings(docs: DataFrame, text_col: str = "text", most: int = 4000) -> tuple[list[bytes], list[bool]]:
+    """Windows of long runs that a fixed pattern confirms, all of them secrets.
+
+    A run gives the window that holds most of the pattern's span, so that a share of these windows is a
+    share of secrets; its other windows may hold none of the secret.
+    """
 
     def run(batches):
-        rows = set()
         for batch in batches:
+            rows = set()
             for text in batch.column(0):
                 text = text.as_py() or ""
                 known = pattern_spans(text)
-                for start, end in (m.span() for m in CANDIDATE.finditer(text)):
-                    spans = [(a, b) for a, _, b in known if a < end and start < b]
-                    if spans:
-                        best = max(pieces(start, end), key=lambda p: max(min(b, p[1]) - max(a, p[0]) for a, b in spans))
-                        rows.add((window(text, *best), True))
-                        continue
-                    for piece in pieces(start, end):
-                        rows.add((window(text, *piece), False))
-                        if len(rows) >= MOST_WINDOWS:
-                            yield record(rows)
-                            rows.clear()
-        yield record(rows)
-
-    found = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "piece binary, secret boolean").withColumn("pick", F.xxhash64("piece"))
-    rows = [r for label in (True, False) for r in found.filter(F.col("secret") == label).orderBy("pick").limit(most).collect()]
-    unique = {bytes(r["piece"]): r["secret"] for r in sorted(rows, key=lambda r: r["pick"])}
-    return list(unique), list(unique.values())
+                for start, end in (m.span() for m in CANDIDATE.finditer(text)) if known else ():
+                    if spans := [(a, b) for a, _, b in known if a < end and start < b]:
+                        rows.add(window(text, *max(pieces(start, end), key=lambda p: max(min(b, p[1]) - max(a, p[0]) for a, b in spans))))
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(rows), pa.binary()), pa.array([True] * len(rows), pa.bool_())], ["piece", "secret"])
+
+    return _sampled(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "piece binary, secret boolean"), most)
+
+
+def trained_on(*findings: tuple[list[bytes], list[bool]], recall: float = 0.98) -> CharacterNet | None:
+    """A network trained on several lots of labelled windows."""
+    return train([w for windows, _ in findings for w in windows], [s for _, labels in findings for s in labels], recall)
 
 
 def find_secrets(docs: DataFrame, net: CharacterNet | None, text_col: str = "text") -> DataFrame:
