@@ -1,10 +1,14 @@
 """Means and CSV cells keep values of any size and precision; quartiles do not depend on settings."""
 
+import math
+import random
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from tierline.functions import exact_mean
-from tierline.operators import profile
+from tierline.operators import profile, stats
 from tierline.sources.csv_text import fields_of, typed_cell
 from pyspark.sql.types import LongType
 
@@ -37,3 +41,22 @@ def test_quartiles_without_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     values = sorted(r["v"] for r in df.collect())
     assert with_reuse[0]["p50"] == (values[9_999] + values[10_000]) / 2
+
+
+def test_correlation_of_odd_columns(spark):
+    """Large offsets, missing values and constants, over several tasks, against plain sums."""
+    draw = random.Random(3)
+    rows = [(1e9 + k, 1e9 + draw.random(), 0.1 if k % 2 else None, None if k % 3 else k * draw.random(), math.nan if k % 5 else 2.0 * k) for k in range(1000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(5)
+    got = {(r["i"], r["j"]): r["correlation"] for r in stats.pairwise_correlation(df, list("abcde")).collect()}
+    assert len(got) == 10
+    for (i, j), r in got.items():
+        pairs = [(Fraction(row[i]), Fraction(row[j])) for row in rows if all(v is not None and v == v for v in (row[i], row[j]))]
+        n, x, y = len(pairs), sum(p[0] for p in pairs), sum(p[1] for p in pairs)
+        spread = [n * sum(p[a] * p[b] for p in pairs) - (x, y)[a] * (x, y)[b] for a, b in ((0, 0), (1, 1), (0, 1))]
+        if min(spread[:2]) == 0:
+            assert r is None
+        else:
+            assert abs(r - float(spread[2]) / math.sqrt(spread[0]) / math.sqrt(spread[1])) < 6e-5
+    assert [r["correlation"] for r in stats.pairwise_correlation(df.limit(1), ["a", "b"]).collect()] == [None]
+    assert [r["correlation"] for r in stats.pairwise_correlation(df.limit(0), ["a", "b"]).collect()] == [None]

@@ -2,14 +2,16 @@
 
 Each report is one scan and one aggregation: rows are expanded inside the map stage and
 partially aggregated there, so only a handful of rows per report and partition are
-shuffled, whatever the input size.
+shuffled, whatever the input size. Correlation sums matrices in Arrow batches instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
@@ -17,28 +19,68 @@ from tierline.functions.bins import Bins
 from tierline.functions.numeric import exact_mean, round_half_even
 
 
+def _batch_moments(x: np.ndarray) -> np.ndarray:
+    """For all pairs of columns: count, both means and the three sums of products of deviations.
+
+    Entry (i, j) covers the rows where both columns are present. Values are taken relative to each
+    column's first one, so that a large common offset costs no digits.
+    """
+    present = ~np.isnan(x)
+    first = x[present.argmax(axis=0), np.arange(x.shape[1])]
+    first = np.where(np.isnan(first), 0.0, first)
+    v, p = np.where(present, x - first, 0.0), present.astype(float)
+    n, sums, squares = p.T @ p, v.T @ p, (v * v).T @ p
+    some = np.maximum(n, 1.0)
+    spread = squares - sums * sums / some
+    spread = np.where(spread <= 1e-13 * squares, 0.0, spread)
+    mean = first[:, None] + sums / some
+    return np.stack([n, mean, mean.T, spread, spread.T, v.T @ v - sums * sums.T / some])
+
+
+def _joined_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Moments of two sets of rows together."""
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1.0)
+    dx, dy, weight = b[1] - a[1], b[2] - a[2], a[0] * share
+    return np.stack([n, a[1] + dx * share, a[2] + dy * share, a[3] + b[3] + dx * dx * weight, a[4] + b[4] + dy * dy * weight, a[5] + b[5] + dx * dy * weight])
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per pair of columns for all batches of a task."""
+    total = None
+    for batch in batches:
+        if batch.num_rows:
+            found = _batch_moments(np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]))
+            total = found if total is None else _joined_moments(total, found)
+    if total is not None:
+        i, j = np.triu_indices(total.shape[1], 1)
+        used = total[0, i, j] > 0
+        i, j = i[used], j[used]
+        yield pa.RecordBatch.from_arrays([pa.array(i, pa.int32()), pa.array(j, pa.int32()), *[pa.array(m[i, j]) for m in total]], ["i", "j", "n", "mx", "my", "sx", "sy", "sxy"])
+
+
 def pairwise_correlation(df: DataFrame, columns: Sequence[str], places: int = 4) -> DataFrame:
     """Pearson r for every pair ``i < j`` of ``columns``, in long form.
 
-    Each row's values form one array; exploding it twice gives the (i, x_i, j, x_j)
-    pairs inside the map stage (two small generators keep whole-stage code compact,
-    where one 190-element generator would not). A pair uses only the rows where both
-    values are present, and the partial aggregate per pair is a few moments, so the
-    shuffle carries one row per pair and partition. A constant column or fewer than two
-    rows give NULL (``try_divide``), where ``corr`` would raise under ANSI mode.
+    Each task turns its rows into matrices of counts, means and products of deviations, by matrix
+    products over Arrow batches, and returns one row per pair; these are then joined to the moments
+    of all rows. A pair uses only the rows where both values are present. A constant column or fewer
+    than two rows give NULL.
     """
     cols = list(columns)
-    values = F.array(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols])
-    first = df.select(values.alias("_a")).select(F.posexplode("_a").alias("i", "x"), "_a")
-    expanded = first.filter(F.col("x").isNotNull()).select(
-        "i", "x", F.posexplode("_a").alias("j", "y")
-    ).filter((F.col("i") < F.col("j")) & F.col("y").isNotNull())
-    moments = expanded.groupBy("i", "j").agg(
-        F.covar_pop("x", "y").alias("cxy"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
+    parts = df.select(*[F.col(c).cast("double").alias(f"c{k}") for k, c in enumerate(cols)]).mapInArrow(
+        _task_moments, "i int, j int, n double, mx double, my double, sx double, sy double, sxy double"
+    )
+    pair = Window.partitionBy("i", "j")
+    dx, dy = (F.col(m) - F.sum(F.col("n") * F.col(m)).over(pair) / F.sum("n").over(pair) for m in ("mx", "my"))
+    moments = parts.withColumns({"dx": dx, "dy": dy}).groupBy("i", "j").agg(
+        F.sum(F.expr("sxy + n * dx * dy")).alias("cxy"),
+        *[F.sum(F.expr(f"s{k} + n * d{k} * d{k}")).alias(f"v{k}") for k in "xy"],
+        *[F.sum(F.expr(f"n * m{k} * m{k}")).alias(f"q{k}") for k in "xy"],
     )
-    r = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
+    # Deviations as small as the rounding of the mean are those of a constant.
+    varies = (F.col("vx") > 1e-26 * F.col("qx")) & (F.col("vy") > 1e-26 * F.col("qy"))
+    r = F.when(varies, F.try_divide(F.col("cxy"), F.sqrt("vx") * F.sqrt("vy")))
     names = F.array(*[F.lit(c) for c in cols])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
     # The full pair list (a fixed-size table), so pairs without two qualifying rows
@@ -83,8 +125,6 @@ def top_pairs(corr: DataFrame, min_abs: float, n: int = 5) -> DataFrame:
 
 
 def _small_window():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.desc("abs_correlation"), "i", "j")
 
 
