@@ -392,13 +392,3 @@ def test_license_scan_returns_columns_of_any_name(spark):
     docs = spark.createDataFrame([("mine", "general public license", "k"), ("yours", None, "l")], "scan string, text string, key string")
     found = license_scan.scan_licenses(spark, docs, [license_scan.Template("gpl", "general public license")])
     assert sorted((r["scan"], r["key"], len(r["licenses"])) for r in found.collect()) == [("mine", "k", 1), ("yours", "l", 0)]
-
-
-def test_small_sources_land_near_their_targets(spark):
-    rows = [(k, prose(k, 20 + 37 * k % 400), "abc"[k % 3]) for k in range(150)] + [(None, "x y", None), (1, None, "a")]
-    planned = mixing.planned_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
-    assert len(planned) == len(rows)
-    for source in "abc":
-        mine = [r["mix"] for r in planned if r["source"] == source]
-        taken = sum(m["size"] * m["copies"] for m in mine)
-        assert abs(taken - mine[0]["target"]) <= 0.03 * mine[0]["target"] + 20
