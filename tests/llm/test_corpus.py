@@ -6,11 +6,13 @@ All texts here are made up for the tests, credentials and personal data included
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tierline.llm import decontamination, fingerprint, language_id, license_scan, mixing, ngram_join
@@ -392,3 +394,22 @@ def test_license_scan_returns_columns_of_any_name(spark):
     docs = spark.createDataFrame([("mine", "general public license", "k"), ("yours", None, "l")], "scan string, text string, key string")
     found = license_scan.scan_licenses(spark, docs, [license_scan.Template("gpl", "general public license")])
     assert sorted((r["scan"], r["key"], len(r["licenses"])) for r in found.collect()) == [("mine", "k", 1), ("yours", "l", 0)]
+
+
+def test_packing_shared_ngrams_takes_no_longer_with_many_buckets():
+    rng = np.random.default_rng(3)
+    n = 200_000
+    part = pd.DataFrame(
+        {
+            "ids": [rng.integers(0, 2**63, 2 * n, dtype=np.uint64).tobytes()],
+            "sizes": [np.full(n, 9, np.int32).tobytes()],
+            "counts": [np.ones(n, np.int32).tobytes()],
+            "grams": [rng.integers(0, n // 4, n, dtype=np.uint64).tobytes()],
+        }
+    )
+    spent = []
+    for buckets in (1, 2000):
+        began = time.process_time()
+        assert len(ngram_join._shared_in_fragment(buckets)(part)) == buckets
+        spent.append(time.process_time() - began)
+    assert spent[1] < 5 * spent[0] + 0.5

@@ -145,13 +145,13 @@ def _shared_in_fragment(n_buckets: int):
         grams, owner, frequency = grams[order], owner[order], frequency[order]
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         ends = np.append(starts[1:], len(owner))[: len(starts)]
-        sets = owner[starts]
+        sets, held = owner[starts], (ends - starts).astype(np.int32)
+        names, sizes = names[sets], sizes[first[sets]]
+        buckets, lows = np.unique(bucket[sets], return_index=True)
         rows = []
-        for b in np.unique(bucket[sets]):
-            low, high = np.searchsorted(bucket[sets], b, "left"), np.searchsorted(bucket[sets], b, "right")
-            of, inside = sets[low:high], slice(starts[low], ends[high - 1])
-            held = (ends - starts)[low:high].astype(np.int32)
-            rows.append((int(b), names[of].tobytes(), sizes[first][of].tobytes(), held.tobytes(), grams[inside].tobytes(), frequency[inside].tobytes()))
+        for b, low, high in zip(buckets, lows, np.append(lows[1:], len(sets))):
+            of, inside = slice(low, high), slice(starts[low], ends[high - 1])
+            rows.append((int(b), names[of].tobytes(), sizes[of].tobytes(), held[of].tobytes(), grams[inside].tobytes(), frequency[inside].tobytes()))
         return pd.DataFrame(rows, columns=["bucket", "ids", "sizes", "counts", "grams", "frequency"])
 
     return run
