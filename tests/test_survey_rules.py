@@ -93,6 +93,17 @@ def test_same_arrival_later_line_wins(spark):
     assert [r["age"] for r in out] == [30]
 
 
+def test_stored_rows_are_picked_by_place_without_sorting_whole_rows(spark, scratch):
+    df = rows(spark, {"person_id": 1, "age": 25}, {"person_id": 1, "age": 30}, {"person_id": None}, {"person_id": None, "line_no": 9}, {"person_id": 2})
+    df.unionByName(df).repartition(3).write.parquet(f"{scratch}/twice")
+    table = spark.read.parquet(f"{scratch}/twice")
+    picked = quality.keep_latest_stored(table, ["person_id"], SURVEY.latest_order)
+    assert sorted(map(str, picked.collect())) == sorted(map(str, quality.keep_latest(df, ["person_id"], SURVEY.latest_order).collect()))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [scan for scan in plan.split("ReadSchema: ")[1:] if "age" not in scan.splitlines()[0]]
+
+
 @pytest.mark.parametrize(
     "bmi,label", [(18.5, "Normal"), (25.0, "Overweight"), (30.0, "Obese"), (31.0, "Obese"), (100.0, None), (17.0, "Underweight")]
 )

@@ -59,3 +59,19 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
 def keep_latest_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The keys with the order columns of their surviving row (a narrow keep-latest)."""
     return keep_latest(df.select(*keys, *order_by), keys, order_by)
+
+
+def _placed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Columns of a table read from Parquet files, with the file and number of each row."""
+    return table.select(*columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def keep_latest_stored(table: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """``keep_latest`` for a wide table, which must come straight from the Parquet reader.
+
+    Only the keys, the order columns and the place of each row are sorted. The whole rows are then
+    picked by their place: they are shuffled once, evenly whatever the keys are, and never sorted.
+    """
+    latest = keep_latest(_placed(table, list(dict.fromkeys([*keys, *order_by]))), keys, order_by)
+    chosen = latest.select("_file", "_row").hint("shuffle_hash")
+    return _placed(table, table.columns).join(chosen, ["_file", "_row"], "left_semi").select(table.columns)

@@ -1,7 +1,7 @@
 """Bronze, Silver and Gold layers of the survey job as lazy DataFrame plans.
 
 Nothing here runs an action: each function returns plans that the job (``plans.job``)
-writes. Silver has one shuffle (keep-latest); each Gold report one aggregation.
+writes. Silver shuffles to keep the latest rows; each Gold report is one aggregation.
 """
 
 from __future__ import annotations
@@ -51,10 +51,12 @@ def survivors(bronze_df: DataFrame, spec: SurveySpec = SURVEY) -> DataFrame:
     The latest row is picked whether it is valid or not, so a newer invalid row displaces an
     older valid one, and only the rows that stay need validation.
     """
-    latest = quality.keep_latest(bronze_df, [spec.key], spec.latest_order)
-    enriched = features.enrich(flag(latest, spec), spec.bins)
-    base = [c for c in bronze_df.columns]
-    return enriched.select(*base, quality.FLAG, quality.REASON, *DERIVED)
+    return checked(quality.keep_latest(bronze_df, [spec.key], spec.latest_order), spec)
+
+
+def checked(latest: DataFrame, spec: SurveySpec = SURVEY) -> DataFrame:
+    """The latest rows with their flag, reasons and derived columns."""
+    return features.enrich(flag(latest, spec), spec.bins).select(*latest.columns, quality.FLAG, quality.REASON, *DERIVED)
 
 
 def silver_split(survivor_df: DataFrame) -> tuple[DataFrame, DataFrame]:
