@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from itertools import combinations
 from pathlib import Path
@@ -413,3 +414,22 @@ def test_packing_shared_ngrams_takes_no_longer_with_many_buckets():
         assert len(ngram_join._shared_in_fragment(buckets)(part)) == buckets
         spent.append(time.process_time() - began)
     assert spent[1] < 5 * spent[0] + 0.5
+
+
+def test_finding_shared_ngrams_holds_few_copies_of_a_fragment():
+    n = 1_000_000
+    grams = np.random.default_rng(4).integers(0, n // 4, n, dtype=np.uint64)
+    held = np.full(n // 20, 20, np.int32)
+    ids = np.arange(2 * len(held), dtype=np.uint64).tobytes()
+    part = pd.DataFrame({"ids": [ids], "sizes": [held.tobytes()], "counts": [held.tobytes()], "grams": [grams.tobytes()]})
+    tracemalloc.start()
+    try:
+        out = ngram_join._shared_in_fragment(30)(part)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 5 * grams.nbytes
+    repeats = np.bincount(grams.astype(np.int64))
+    found = np.frombuffer(b"".join(out["grams"]), np.uint64)
+    assert len(found) == repeats[repeats > 1].sum()
+    assert (np.frombuffer(b"".join(out["frequency"]), np.uint32) == repeats[found.astype(np.int64)]).all()

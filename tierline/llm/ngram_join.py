@@ -116,11 +116,26 @@ def _fragments(docs: DataFrame, text_col: str, width: int, n_fragments: int) ->
     return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, schema)
 
 
+def _frequencies(grams: np.ndarray) -> np.ndarray:
+    """How often each n-gram occurs in ``grams``; sorted in eighths, to hold little besides them."""
+    frequency = np.empty(len(grams), np.uint32)
+    for eighth in range(8):
+        inside = np.flatnonzero((grams & np.uint64(7)) == eighth)
+        some = grams[inside]
+        order = np.argsort(some)
+        some = some[order]
+        runs = np.flatnonzero(np.concatenate((np.ones(min(1, len(some)), bool), some[1:] != some[:-1])))
+        held = np.diff(np.append(runs, len(some)))
+        frequency[inside[order]] = np.repeat(held, held)
+    return frequency
+
+
 def _shared_in_fragment(n_buckets: int):
     """Of one fragment: its n-grams held by two or more sets, with their frequency.
 
     They are packed by set, and the sets by a hash of their id, so that a fragment gives at most
-    ``n_buckets`` rows, however many sets it touches.
+    ``n_buckets`` rows, however many sets it touches. The n-grams of a set lie together from the
+    start, so only the sets are put in order.
     """
 
     def run(part: pd.DataFrame) -> pd.DataFrame:
@@ -128,30 +143,27 @@ def _shared_in_fragment(n_buckets: int):
         sizes = np.frombuffer(b"".join(part["sizes"]), np.int32)
         counts = np.frombuffer(b"".join(part["counts"]), np.int32)
         grams = np.frombuffer(b"".join(part["grams"]), np.uint64)
-        names, first, owner = np.unique(ids, return_index=True, return_inverse=True)
-        once = np.zeros(len(ids), bool)
-        once[first] = True
-        keep = np.repeat(once, counts)
-        grams, owner = grams[keep], np.repeat(owner[once].astype(np.int32), counts[once])
-        order = np.argsort(grams, kind="stable")
-        grams, owner = grams[order], owner[order]
-        runs = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-        held = np.diff(np.append(runs, len(grams)))
-        frequency = np.repeat(held, held)
+        first = np.unique(ids, return_index=True)[1]
+        if len(first) < len(ids):
+            once = np.zeros(len(ids), bool)
+            once[first] = True
+            grams = grams[np.repeat(once, counts)]
+            ids, sizes, counts = ids[once], sizes[once], counts[once]
+        frequency = _frequencies(grams)
         shared = frequency > 1
-        grams, owner, frequency = grams[shared], owner[shared], frequency[shared].astype(np.uint32)
-        bucket = np.frombuffer(names.tobytes(), np.uint32)[::4] % np.uint32(n_buckets)
-        order = np.lexsort((owner, bucket[owner]))
-        grams, owner, frequency = grams[order], owner[order], frequency[order]
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        ends = np.append(starts[1:], len(owner))[: len(starts)]
-        sets, held = owner[starts], (ends - starts).astype(np.int32)
-        names, sizes = names[sets], sizes[first[sets]]
+        grams, frequency = grams[shared], frequency[shared]
+        held = np.bincount(np.repeat(np.arange(len(ids), dtype=np.int32), counts)[shared], minlength=len(ids)).astype(np.int32)
+        starts = np.cumsum(held, dtype=np.int64) - held
+        bucket = np.frombuffer(ids.tobytes(), np.uint32)[::4] % np.uint32(n_buckets)
+        sets = np.flatnonzero(held)
+        sets = sets[np.argsort(bucket[sets], kind="stable")]
         buckets, lows = np.unique(bucket[sets], return_index=True)
         rows = []
         for b, low, high in zip(buckets, lows, np.append(lows[1:], len(sets))):
-            of, inside = slice(low, high), slice(starts[low], ends[high - 1])
-            rows.append((int(b), names[of].tobytes(), sizes[of].tobytes(), held[of].tobytes(), grams[inside].tobytes(), frequency[inside].tobytes()))
+            of = sets[low:high]
+            n = held[of]
+            inside = np.repeat(starts[of] - (np.cumsum(n, dtype=np.int64) - n), n) + np.arange(n.sum())
+            rows.append((int(b), ids[of].tobytes(), sizes[of].tobytes(), n.tobytes(), grams[inside].tobytes(), frequency[inside].tobytes()))
         return pd.DataFrame(rows, columns=["bucket", "ids", "sizes", "counts", "grams", "frequency"])
 
     return run
