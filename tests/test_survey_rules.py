@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierline.operators import quality, stats
-from tierline.plans import layers
+from tierline.plans import job, layers
 from tierline.presets.survey import RAW_SCHEMA, SURVEY
 
 # One invented respondent who passes every rule; tests change what they are about.
@@ -104,6 +104,34 @@ def test_stored_rows_are_picked_by_place_without_sorting_whole_rows(spark, scrat
     assert [scan for scan in plan.split("ReadSchema: ")[1:] if "age" not in scan.splitlines()[0]]
 
 
+def test_latest_rows_are_marked_where_they_lie_and_not_shuffled(spark, scratch):
+    few = rows(spark, {"person_id": None}, {"person_id": None, "line_no": 9}, {"person_id": 2})
+    many = rows(spark, {}).drop("person_id", "line_no").crossJoin(spark.range(9000).selectExpr("id % 5000 as person_id", "id as line_no"))
+    df = few.unionByName(many)
+    df.repartition(3).write.parquet(f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    marks = quality.latest_marks(table, ["person_id"], SURVEY.latest_order)
+    picked = quality.marked_rows(table, marks)
+    assert sorted(map(str, picked.collect())) == sorted(map(str, quality.keep_latest(df, ["person_id"], SURVEY.latest_order).select(df.columns).collect()))
+    marks.write.parquet(f"{scratch}/marks")
+    plan = quality.marked_rows(table, spark.read.parquet(f"{scratch}/marks"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_silver_is_the_same_with_marks_and_with_kept_rows(spark, scratch, monkeypatch):
+    df = layers.bronze(rows(spark, {"person_id": 1, "age": 25}, {"person_id": 1, "age": 30, "line_no": 7}, {"person_id": None}, {"person_id": 2}, {"person_id": 3, "age": -4}))
+    found = []
+    for most in (job.MOST_MARKED_ROWS, 0):
+        monkeypatch.setattr(job, "MOST_MARKED_ROWS", most)
+        store = job.Store(f"{scratch}/{most}")
+        df.write.parquet(store.bronze)
+        counts = job.run_silver(spark, store)
+        stored = [spark.read.parquet(path).drop("_batch_id", "_ingested_at") for path in (store.silver, store.quarantine)]
+        found.append((counts, [sorted(map(str, table.collect())) for table in stored]))
+    assert found[0] == found[1]
+    assert found[0][0] == {"rows_in": 5, "rows_valid": 2, "rows_quarantined": 2}
+
+
 @pytest.mark.parametrize(
     "bmi,label", [(18.5, "Normal"), (25.0, "Overweight"), (30.0, "Obese"), (31.0, "Obese"), (100.0, None), (17.0, "Underweight")]
 )

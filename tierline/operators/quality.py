@@ -11,6 +11,7 @@ from tierline.functions.rules import InRange, OneOf, Rule
 
 FLAG = "_is_quarantined"
 REASON = "_quarantine_reason"
+BLOCK_ROWS = 2048
 
 
 def reason_expr(rules: Sequence[Rule], sep: str = "; ") -> Column:
@@ -75,3 +76,22 @@ def keep_latest_stored(table: DataFrame, keys: Sequence[str], order_by: Sequence
     latest = keep_latest(_placed(table, list(dict.fromkeys([*keys, *order_by]))), keys, order_by)
     chosen = latest.select("_file", "_row").hint("shuffle_hash")
     return _placed(table, table.columns).join(chosen, ["_file", "_row"], "left_semi").select(table.columns)
+
+
+def latest_marks(table: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Which rows of a Parquet table ``keep_latest`` keeps: a bit per row, in blocks of each file's rows.
+
+    The marks take about a quarter of a byte per row of the table, so they can be sent to every task.
+    """
+    latest = keep_latest(_placed(table, list(dict.fromkeys([*keys, *order_by]))), keys, order_by)
+    placed = latest.select("_file", F.expr(f"_row div {BLOCK_ROWS}").alias("_block"), (F.col("_row") % BLOCK_ROWS).alias("_bit"))
+    bits = F.substring(F.bitmap_construct_agg("_bit"), 1, BLOCK_ROWS // 8)
+    return placed.repartition("_file", "_block").groupBy("_file", "_block").agg(bits.alias("_bits"))
+
+
+def marked_rows(table: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows of a Parquet table that have a mark of ``latest_marks``; they are not shuffled."""
+    placed = _placed(table, table.columns).withColumn("_block", F.expr(f"_row div {BLOCK_ROWS}"))
+    byte = F.expr(f"cast(conv(hex(substring(_bits, cast(_row % {BLOCK_ROWS} div 8 as int) + 1, 1)), 16, 10) as int)")
+    marked = byte.bitwiseAND(F.expr("shiftleft(1, cast(_row % 8 as int))")) != 0
+    return placed.join(F.broadcast(marks), ["_file", "_block"]).filter(marked).select(table.columns)
