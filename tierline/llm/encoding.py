@@ -13,6 +13,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tierline.llm.memory import give_back
+
 CACHE_BYTES = 96 << 20
 #: About what an entry takes besides its characters and ids.
 _ENTRY_BYTES = 150
@@ -85,6 +87,7 @@ class TextEncoder:
     def forget(self) -> None:
         if self.pieces is not None:
             self.pieces.clear()
+        give_back()
 
     def encode(self, text: str) -> np.ndarray:
         if self.pieces is None or any(token in text for token in self.special):

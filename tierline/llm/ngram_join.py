@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.components import connected_components, stored
+from tierline.llm.memory import give_back, giving_back
 from tierline.llm.words import hash_words, rolling, text_slices
 
 FRAGMENT_GRAMS = 4_000_000
@@ -111,6 +112,8 @@ def _fragments(docs: DataFrame, text_col: str, width: int, n_fragments: int) ->
                     sets, held = [], 0
         if sets:
             yield pack(sets)
+        del seen, sets
+        give_back()
 
     schema = "fragment int, ids binary, sizes binary, counts binary, grams binary"
     return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, schema)
@@ -255,9 +258,9 @@ def _similar_sets(spark: SparkSession, docs: DataFrame, text_col: str, width: in
     shared = (
         _fragments(docs, text_col, width, n_fragments)
         .groupBy("fragment")
-        .applyInPandas(_shared_in_fragment(n_fragments), "bucket int, ids binary, sizes binary, counts binary, grams binary, frequency binary")
+        .applyInPandas(giving_back(_shared_in_fragment(n_fragments)), "bucket int, ids binary, sizes binary, counts binary, grams binary, frequency binary")
     )
-    ordered = shared.groupBy("bucket").applyInPandas(_ordered_sets(percent), "set_id binary, n long, grams binary, prefix array<long>")
+    ordered = shared.groupBy("bucket").applyInPandas(giving_back(_ordered_sets(percent)), "set_id binary, n long, grams binary, prefix array<long>")
     sets = stored(spark, ordered, "gram-sets")
 
     postings = sets.select("set_id", F.explode("prefix").alias("gram"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tierline.llm.components import stored
 from tierline.llm.encoding import encoder_for
+from tierline.llm.memory import give_back
 
 BATCH_TOKENS = 1 << 19
 
@@ -90,12 +91,13 @@ def write_token_files(
             if not len(batch):
                 continue
             if writer is None:
+                give_back()
                 store.create_dir(base, recursive=True)
                 encoder = encoder_for(tokenizer)
                 sink = store.open_output_stream(passing)
                 writer = _SequenceWriter(sink, encoder.dtype, length)
                 end = np.array([end_id], encoder.dtype)
-            ids.append(batch.column(0))
+            ids.extend(batch.column(0).to_pylist())  # a column would keep the texts of its batch in memory
             for text in batch.column(1):
                 before = writer.total
                 writer.add(encoder.encode(text.as_py() or ""))
@@ -106,7 +108,7 @@ def write_token_files(
         writer.close()
         sink.close()
         encoder.forget()
-        table = pa.table({"doc_id": pa.chunked_array(ids), "n_tokens": pa.array(sizes, pa.int64())})
+        table = pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": pa.array(sizes, pa.int64())})
         with store.open_output_stream(f"{passing}.docs") as out, pa.ipc.new_file(out, table.schema) as listing:
             listing.write_table(table)
         store.move(f"{passing}.docs", f"{name}.docs.arrow")
