@@ -49,6 +49,18 @@ def test_a_merge_replaces_only_the_parts_it_touches(spark, data_root, tmp_path:
     assert _rows(merge.quarantine(), "_batch_id", "_ingested_at") == _rows(quarantine, "_batch_id", "_ingested_at")
 
 
+def test_a_merge_does_not_write_stored_rows_again(spark, data_root, tmp_path: Path):
+    bronze = layers.bronze(tables.read_table(spark, str(data_root / "sf0.01"), "survey_responses"))
+    late = {"file_name": F.lit("late.csv"), "_source_file": F.lit("late.csv"), "received_at": F.lit("2031-01-01").cast("timestamp")}
+    few = bronze.filter("person_id is not null").orderBy("person_id", "file_name", "line_no").limit(3).withColumns(late)
+    merge = SilverMerge(spark, str(tmp_path), parts=1)
+    merge.merge(bronze)
+    first = _bytes(tmp_path)
+    merge.merge(few)
+    assert _bytes(tmp_path) - first < first / 2
+    assert merge.valid().unionByName(merge.quarantine().select(merge.valid().columns)).filter("file_name = 'late.csv'").count() == few.select("person_id").distinct().count()
+
+
 def test_merging_nothing_gives_empty_tables(spark, tmp_path: Path):
     merge = SilverMerge(spark, str(tmp_path), reports=True)
     merge.merge(layers.bronze(spark.createDataFrame([], merge.spec.schema)))

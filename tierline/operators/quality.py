@@ -62,36 +62,44 @@ def keep_latest_ids(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return keep_latest(df.select(*keys, *order_by), keys, order_by)
 
 
-def _placed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def placed(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Columns of a table read from Parquet files, with the file and number of each row."""
     return table.select(*columns, F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
+def rows_at(table: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of a Parquet table at the given places: shuffled once, evenly, and never sorted."""
+    chosen = places.select("_file", "_row").hint("shuffle_hash")
+    return placed(table, table.columns).join(chosen, ["_file", "_row"], "left_semi").select(table.columns)
+
+
 def keep_latest_stored(table: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """``keep_latest`` for a wide table, which must come straight from the Parquet reader.
 
     Only the keys, the order columns and the place of each row are sorted. The whole rows are then
     picked by their place: they are shuffled once, evenly whatever the keys are, and never sorted.
     """
-    latest = keep_latest(_placed(table, list(dict.fromkeys([*keys, *order_by]))), keys, order_by)
-    chosen = latest.select("_file", "_row").hint("shuffle_hash")
-    return _placed(table, table.columns).join(chosen, ["_file", "_row"], "left_semi").select(table.columns)
+    return rows_at(table, keep_latest(placed(table, list(dict.fromkeys([*keys, *order_by]))), keys, order_by))
 
 
-def latest_marks(table: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Which rows of a Parquet table ``keep_latest`` keeps: a bit per row, in blocks of each file's rows.
+def marks(places: DataFrame) -> DataFrame:
+    """The given places of rows in Parquet files as a bit per row, in blocks of each file's rows.
 
     The marks take about a quarter of a byte per row of the table, so they can be sent to every task.
     """
-    latest = keep_latest(_placed(table, list(dict.fromkeys([*keys, *order_by]))), keys, order_by)
-    placed = latest.select("_file", F.expr(f"_row div {BLOCK_ROWS}").alias("_block"), (F.col("_row") % BLOCK_ROWS).alias("_bit"))
+    blocks = places.select("_file", F.expr(f"_row div {BLOCK_ROWS}").alias("_block"), (F.col("_row") % BLOCK_ROWS).alias("_bit"))
     bits = F.substring(F.bitmap_construct_agg("_bit"), 1, BLOCK_ROWS // 8)
-    return placed.repartition("_file", "_block").groupBy("_file", "_block").agg(bits.alias("_bits"))
+    return blocks.repartition("_file", "_block").groupBy("_file", "_block").agg(bits.alias("_bits"))
+
+
+def latest_marks(table: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """``marks`` of the rows of a Parquet table that ``keep_latest`` keeps."""
+    return marks(keep_latest(placed(table, list(dict.fromkeys([*keys, *order_by]))), keys, order_by))
 
 
-def marked_rows(table: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows of a Parquet table that have a mark of ``latest_marks``; they are not shuffled."""
-    placed = _placed(table, table.columns).withColumn("_block", F.expr(f"_row div {BLOCK_ROWS}"))
+def marked_rows(table: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of a Parquet table that have a mark of ``marks``; they are not shuffled."""
+    blocks = placed(table, table.columns).withColumn("_block", F.expr(f"_row div {BLOCK_ROWS}"))
     byte = F.expr(f"cast(conv(hex(substring(_bits, cast(_row % {BLOCK_ROWS} div 8 as int) + 1, 1)), 16, 10) as int)")
-    marked = byte.bitwiseAND(F.expr("shiftleft(1, cast(_row % 8 as int))")) != 0
-    return placed.join(F.broadcast(marks), ["_file", "_block"]).filter(marked).select(table.columns)
+    is_set = byte.bitwiseAND(F.expr("shiftleft(1, cast(_row % 8 as int))")) != 0
+    return blocks.join(F.broadcast(marked), ["_file", "_block"]).filter(is_set).select(table.columns)

@@ -1,11 +1,13 @@
 """Incremental Silver: merge newly arrived Bronze rows into stored Silver and quarantine.
 
-Silver and quarantine lie in parts by hash of the respondent. A merge reads and replaces only the parts
-of the respondents in the new rows: stored surviving rows compete with the new ones, the latest of each
-respondent wins, and it is validated and enriched as in a full Silver build and goes to the table it
-now belongs to. Tables are written as new versions (a part is never overwritten while it is read), and
-a list of merged files makes a repeated merge write nothing, so after every file is merged, in any
-grouping or order, both tables equal a full build.
+Delivered rows are validated, enriched and written once, and stay where they lie. The valid and the
+quarantine table list where the latest row of each respondent is, in parts by hash of the respondent.
+A merge reads and replaces only the parts of the respondents in the new rows: their stored rows compete
+with the new ones by key and order alone, and the latest enters the table it now belongs to. So a merge
+writes the delivery and these short lists, however wide the rows are that it leaves alone. Lists are
+written as new versions (a part is never overwritten while it is read), and a list of merged files makes
+a repeated merge write nothing, so after every file is merged, in any grouping or order, both tables
+equal a full build.
 
 The Gold reports can be kept with them as sums: rows that enter valid Silver add their share, rows
 that leave it take theirs back, and no merge reads the rest of Silver for its reports.
@@ -13,16 +15,21 @@ that leave it take theirs back, and no merge reads the rest of Silver for its re
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tierline.operators import running
-from tierline.plans import layers
+from tierline.operators import quality, running
+from tierline.plans import job, layers
 from tierline.presets.survey import SURVEY, SurveySpec
 from tierline.streaming.state import HashedTable, VersionedState, matching
 
+# Where a row lies: its Parquet file, its number in that file, and the merge that wrote it.
+PLACE = (StructField("_file", StringType()), StructField("_row", LongType()), StructField("_home", LongType()))
+
 
 class SilverMerge:
     """Versioned valid Silver, quarantine and merged-file tables under ``root``; report sums if asked.
@@ -39,37 +46,54 @@ class SilverMerge:
         bronze = layers.bronze(spark.createDataFrame([], spec.schema), spec)
         self.columns = bronze.columns
         self.files_schema = StructType([bronze.schema[spec.source_column]])
-        valid, quarantine = layers.silver(bronze, spec)
-        self.valid_table = HashedTable(self.state, "valid", spec.key, valid.schema, parts)
-        self.quarantine_table = HashedTable(self.state, "quarantine", spec.key, quarantine.schema, parts)
+        self.rows_schema = layers.checked(bronze, spec).schema
+        self.listed = list(dict.fromkeys([spec.key, *spec.latest_order, quality.FLAG]))
+        places = StructType([*[self.rows_schema[name] for name in self.listed], *PLACE])
+        self.valid_table = HashedTable(self.state, "valid", spec.key, places, parts)
+        self.quarantine_table = HashedTable(self.state, "quarantine", spec.key, places, parts)
 
     def merge(self, new_bronze: DataFrame) -> int:
         """Merge Bronze rows of files not merged before; returns the version that holds them."""
         spec, prev = self.spec, self.state.latest()
         files = self.state.read_appended("files", self.files_schema).withColumnRenamed(spec.source_column, "_merged")
-        fresh = new_bronze.select(*self.columns).join(files, F.col(spec.source_column).eqNullSafe(F.col("_merged")), "left_anti")
-        touched = {row["part"] for row in fresh.select(self.valid_table.part().alias("part")).distinct().collect()}
-        if not touched and prev is not None:
+        fresh = new_bronze.select(*self.columns).join(F.broadcast(files), F.col(spec.source_column).eqNullSafe(F.col("_merged")), "left_anti")
+        if prev is not None and fresh.isEmpty():
             return prev
 
         version = 0 if prev is None else prev + 1
+        self.state.write("rows", version, layers.checked(fresh, spec))
+        written = self._rows([version])
+        new = quality.placed(written, self.listed).withColumn("_home", F.lit(version).cast("long"))
+        touched = {row["part"] for row in new.select(self.valid_table.part().alias("part")).distinct().collect()}
         valid_now = self.valid_table.read(prev, touched)
-        stored = valid_now.select(*self.columns).unionByName(self.quarantine_table.read(prev, touched).select(*self.columns))
-        survivors = layers.survivors(stored.unionByName(fresh), spec).persist(StorageLevel.MEMORY_AND_DISK)
-        valid, quarantine = layers.silver_split(survivors)
+        stored = valid_now.unionByName(self.quarantine_table.read(prev, touched))
+        latest = quality.keep_latest(stored.unionByName(new), [spec.key], spec.latest_order).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.valid_table.replace(version, prev, valid, touched)
-            self.quarantine_table.replace(version, prev, quarantine, touched)
-            fresh.select(spec.source_column).distinct().write.mode("overwrite").parquet(self.state.append_path("files", version))
-            if self.reports:
-                changed = running.changes(matching(valid, fresh, [spec.key]), matching(valid_now, fresh, [spec.key]))
-                sums, earlier = self._report_sums(changed), self.state.read("sums", prev)
-                self.state.write("sums", version, running.merged(sums if earlier is None else earlier.unionByName(sums)))
+            self.valid_table.replace(version, prev, latest.filter(~F.col(quality.FLAG)), touched)
+            self.quarantine_table.replace(version, prev, latest.filter(quality.FLAG), touched)
         finally:
-            survivors.unpersist()
+            latest.unpersist()
+        written.select(spec.source_column).distinct().write.mode("overwrite").parquet(self.state.append_path("files", version))
+        if self.reports:
+            entered, left = (self._listed_rows(matching(t, new, [spec.key])) for t in (self.valid_table.read(version, touched), valid_now))
+            sums, earlier = self._report_sums(running.changes(entered, left)), self.state.read("sums", prev)
+            self.state.write("sums", version, running.merged(sums if earlier is None else earlier.unionByName(sums)))
         self.state.commit(version)
         return version
 
+    def _rows(self, versions: Iterable[int]) -> DataFrame:
+        """All rows that the given merges wrote, current or not."""
+        return self.spark.read.schema(self.rows_schema).parquet(*[self.state.path("rows", v) for v in versions])
+
+    def _listed_rows(self, places: DataFrame) -> DataFrame:
+        """The whole rows at the listed places; deliveries without any are not read."""
+        homes = {row["_home"]: row["count"] for row in places.groupBy("_home").count().collect()}
+        if not homes:
+            return self.spark.createDataFrame([], self.rows_schema)
+        if sum(homes.values()) <= job.MOST_MARKED_ROWS:
+            return quality.marked_rows(self._rows(sorted(homes)), quality.marks(places))
+        return quality.rows_at(self._rows(sorted(homes)), places)
+
     def _report_sums(self, changed: DataFrame) -> DataFrame:
         spec = self.spec
         changed = changed.withColumn("_keyed", F.when(F.col(spec.key).isNotNull(), 1.0))
@@ -91,7 +115,7 @@ class SilverMerge:
         }
 
     def valid(self) -> DataFrame:
-        return self.valid_table.read(self.state.latest())
+        return self._listed_rows(self.valid_table.read(self.state.latest())).drop(quality.FLAG, quality.REASON)
 
     def quarantine(self) -> DataFrame:
-        return self.quarantine_table.read(self.state.latest())
+        return self._listed_rows(self.quarantine_table.read(self.state.latest()))
