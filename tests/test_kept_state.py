@@ -1,11 +1,14 @@
 """Stored state that grows by changes: what a batch writes, and that it equals a full build."""
 
+import datetime as dt
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tests.test_survey_rules import rows
 from tierline.plans import layers
 from tierline.plans.merge import SilverMerge
+from tierline.presets.survey import SURVEY_COLUMNS
 from tierline.sources import tables
 from tierline.streaming.state import VersionedState
 
@@ -49,16 +52,18 @@ def test_a_merge_replaces_only_the_parts_it_touches(spark, data_root, tmp_path:
     assert _rows(merge.quarantine(), "_batch_id", "_ingested_at") == _rows(quarantine, "_batch_id", "_ingested_at")
 
 
-def test_a_merge_does_not_write_stored_rows_again(spark, data_root, tmp_path: Path):
-    bronze = layers.bronze(tables.read_table(spark, str(data_root / "sf0.01"), "survey_responses"))
-    late = {"file_name": F.lit("late.csv"), "_source_file": F.lit("late.csv"), "received_at": F.lit("2031-01-01").cast("timestamp")}
-    few = bronze.filter("person_id is not null").orderBy("person_id", "file_name", "line_no").limit(3).withColumns(late)
+def test_a_merge_does_not_write_stored_rows_again(spark, tmp_path: Path):
+    measured = {name: F.rand(k) * 50 for k, name in enumerate(n for n, kind in SURVEY_COLUMNS if kind == "double")}
+    people = spark.range(5000).selectExpr("id as person_id", "id as line_no")
+    stored = rows(spark, {}).drop("person_id", "line_no").crossJoin(people).withColumns(measured)
+    late = rows(spark, *[{"person_id": k, "file_name": "late.csv", "received_at": dt.datetime(2031, 1, 1)} for k in (1, 2, 5001)])
     merge = SilverMerge(spark, str(tmp_path), parts=1)
-    merge.merge(bronze)
+    merge.merge(layers.bronze(stored))
     first = _bytes(tmp_path)
-    merge.merge(few)
+    merge.merge(layers.bronze(late))
     assert _bytes(tmp_path) - first < first / 2
-    assert merge.valid().unionByName(merge.quarantine().select(merge.valid().columns)).filter("file_name = 'late.csv'").count() == few.select("person_id").distinct().count()
+    assert merge.valid().count() + merge.quarantine().count() == 5001
+    assert sorted(r["person_id"] for r in merge.valid().filter("file_name = 'late.csv'").collect()) == [1, 2, 5001]
 
 
 def test_merging_nothing_gives_empty_tables(spark, tmp_path: Path):
